@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import TRANSACTION_TYPES
+from ledgerlens.operators import activity, dedup, explore, graph, history, quality, stats
 from ledgerlens.operators import features as feat
+from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
 from ledgerlens.operators.normalize import scoring_input
-from ledgerlens.sources.tables import wallet_txns
+from ledgerlens.sources import feed as feedsrc
+from ledgerlens.sources.tables import asset_reserves, score_history, txn_feed, wallet_txns
 
 
 # ---------------------------------------------------------------- building blocks
@@ -146,3 +149,285 @@ def band_members(spark: SparkSession, base_dir: str, lo: int = 200, hi: int = 80
     """Wallets whose score lies in [lo, hi); scores are computed before the filter."""
     scores = credit_scores(spark, base_dir)
     return scores.filter((F.col("credit_score") >= lo) & (F.col("credit_score") < hi))
+
+
+# ---------------------------------------------------------------- normalisation
+
+
+def flatten_payload(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed rows with the payload fields lifted to top-level columns."""
+    return norm.flatten_payload(wallet_txns(spark, base_dir))
+
+
+def resolve_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's type from the payload type field ('nan' if NULL), raw action kept."""
+    flat = norm.rename_canonical(norm.flatten_payload(wallet_txns(spark, base_dir)), {"action": "original_action"})
+    return norm.resolve_type(flat).select("_id", "original_action", "type")
+
+
+def usd_valuation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lenient amount and price, and their product in USD, per landed row."""
+    flat = norm.flatten_payload(wallet_txns(spark, base_dir))
+    return norm.value_transactions(flat).select("_id", "amount", "assetPriceUSD", "amountUSD")
+
+
+def normalized_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The flat normalised transaction table."""
+    return norm.normalize_transactions(wallet_txns(spark, base_dir))
+
+
+def required_columns_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the normalised table has each column the scoring job needs.
+
+    Decided from the schema alone (an all-NULL column is present); no data
+    is read.  The scoring job itself raises before reading when any is
+    missing (:func:`ledgerlens.operators.normalize.require_columns`).
+    """
+    flat = norm.rename_canonical(norm.flatten_payload(wallet_txns(spark, base_dir)))
+    columns = set(flat.columns)
+    present = {name: name in columns for name in norm.REQUIRED_COLUMNS}
+    present["type"] = "type" in columns or "original_action" in columns
+    rows = [(name, present[name]) for name in norm.REQUIRED_COLUMNS]
+    return spark.createDataFrame(rows, "column_name string, present boolean")
+
+
+# ---------------------------------------------------------------- exploration
+
+
+def distinct_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct resolved transaction types ('nan' for a missing type)."""
+    return explore.distinct_values(resolve_type(spark, base_dir), "type")
+
+
+def wallet_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of distinct non-NULL wallets."""
+    return explore.distinct_count(wallet_txns(spark, base_dir), "userWallet")
+
+
+def action_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Frequency of raw action values, most frequent first."""
+    return explore.value_counts(wallet_txns(spark, base_dir), "action", "transactions")
+
+
+def table_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type and non-NULL count of every column of the flattened table."""
+    return explore.table_profile(flatten_payload(spark, base_dir))
+
+
+def preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` landed records by (_id, updatedAt)."""
+    return explore.preview(
+        wallet_txns(spark, base_dir), ["_id", "updatedAt"], ["_id", "userWallet", "action", "timestamp", "updatedAt"], n
+    )
+
+
+def exploration_tables(spark: SparkSession, base_dir: str, n: int = 5) -> dict[str, DataFrame]:
+    """Preview, column profile, distinct types and action frequencies of the raw table."""
+    raw = wallet_txns(spark, base_dir)
+    return {
+        "preview": preview(spark, base_dir, n),
+        "profile": explore.table_profile(raw),
+        "types": distinct_types(spark, base_dir),
+        "actions": explore.value_counts(raw, "action", "transactions"),
+    }
+
+
+def transaction_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Column profile of the raw table (a struct counts when the struct is set)."""
+    return exploration_tables(spark, base_dir)["profile"]
+
+
+# ---------------------------------------------------------------- deduplicated activity
+
+
+def latest_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dedup.latest_landed_records(wallet_txns(spark, base_dir))
+
+
+def transactions_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per record id in its latest version."""
+    return dedup.transactions_dedup(wallet_txns(spark, base_dir))
+
+
+def daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.daily_activity(latest_records(spark, base_dir))
+
+
+def asset_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.asset_volume(latest_records(spark, base_dir), asset_reserves(spark, base_dir))
+
+
+def unknown_reserve_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.unknown_reserve_rows(latest_records(spark, base_dir), asset_reserves(spark, base_dir))
+
+
+def wallet_asset_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.wallet_asset_positions(latest_records(spark, base_dir), asset_reserves(spark, base_dir))
+
+
+def liquidation_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.liquidation_daily(latest_records(spark, base_dir), asset_reserves(spark, base_dir))
+
+
+def borrow_repay_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.borrow_repay_latency(latest_records(spark, base_dir))
+
+
+def monthly_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.monthly_cohorts(latest_records(spark, base_dir))
+
+
+def asset_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.asset_daily_prices(latest_records(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.late_arrivals(latest_records(spark, base_dir))
+
+
+def ingestion_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.ingestion_lag_quantiles(latest_records(spark, base_dir))
+
+
+def approx_distinct_wallets_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return activity.approx_distinct_wallets_daily(wallet_txns(spark, base_dir))
+
+
+def malformed_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.malformed_numbers(wallet_txns(spark, base_dir))
+
+
+def top_wallets_by_volume(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` wallets with the largest total USD volume (ties by wallet)."""
+    totals = feat.wallet_totals(landed_features(spark, base_dir).table)
+    order = [F.desc("total_volume_usd"), F.asc("user")]
+    return activity.top_by(totals, k, order, ["user", "total_volume_usd", "transaction_count"])
+
+
+# ---------------------------------------------------------------- score statistics
+
+
+def feature_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """count/mean/std/min/quartiles/max of the scorecard features before clean-up."""
+    wf = landed_features(spark, base_dir)
+    terms = sc.scorecard_terms(wf.table.columns, wf.present_types)
+    return stats.describe(wf.table, [name for name, _ in sc.active_weights(terms)])
+
+
+def profile_columns(scored: DataFrame) -> list[str]:
+    return [c for c in scored.columns if c not in ("user", "first_transaction_date", "last_transaction_date")]
+
+
+def band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact profile of every numeric feature in the High and Low Risk bands."""
+    scored = scored_features(spark, base_dir)
+    return stats.band_profile(scored, profile_columns(scored))
+
+
+MONEY_COLUMNS = ("total_volume_usd",) + tuple(feat.usd_column(t) for t in TRANSACTION_TYPES)
+
+
+def approx_band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Band profile of the money features with approximate quartiles."""
+    return stats.approx_band_profile(scored_features(spark, base_dir), MONEY_COLUMNS)
+
+
+def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate quartiles and tail percentiles of money and activity features."""
+    table = landed_features(spark, base_dir).table
+    return stats.approx_quantiles(table, ("transaction_count",) + MONEY_COLUMNS, (0.25, 0.5, 0.75, 0.9, 0.99))
+
+
+def score_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.score_overview(credit_scores(spark, base_dir))
+
+
+def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.score_histogram(credit_scores(spark, base_dir))
+
+
+def risk_bands_3(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.risk_bands_3(credit_scores(spark, base_dir))
+
+
+def risk_bands_4(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.risk_bands_4(credit_scores(spark, base_dir))
+
+
+def score_percentile_rank(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stats.percentile_rank(credit_scores(spark, base_dir))
+
+
+# ---------------------------------------------------------------- score history
+
+
+def latest_prior_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.latest_prior_scores(score_history(spark, base_dir))
+
+
+def score_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.score_change(credit_scores(spark, base_dir), latest_prior_scores(spark, base_dir))
+
+
+def band_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.band_transitions(score_change(spark, base_dir))
+
+
+def score_history_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    return history.score_history_by_run(score_history(spark, base_dir))
+
+
+# ---------------------------------------------------------------- graph
+
+
+def liquidator_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wallets linked by liquidations (liquidator - liquidated), as components."""
+    raw = wallet_txns(spark, base_dir)
+    edges = raw.filter(
+        (F.col("actionData.type") == "LiquidationCall")
+        & F.col("userWallet").isNotNull()
+        & F.col("actionData.liquidatorId").isNotNull()
+    ).select(F.col("userWallet").alias("src"), F.col("actionData.liquidatorId").alias("dst"))
+    comps = graph.component_sizes(graph.connected_components(edges))
+    return comps.select(F.col("vertex").alias("wallet"), "component", "size")
+
+
+# ---------------------------------------------------------------- JSON feed
+
+
+def valid_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed messages that are one valid JSON object, with canonical columns."""
+    return feedsrc.message_columns(feedsrc.parse_messages(txn_feed(spark, base_dir))).filter(F.col("is_object"))
+
+
+def json_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fields the scoring job names, as sent, for every JSON-object message."""
+    return feedsrc.scan_message_text(txn_feed(spark, base_dir))
+
+
+def unwrap_extended_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record id and audit dates of each message as plain text."""
+    return valid_messages(spark, base_dir).select(
+        "feed_offset", "id", F.col("created_at_text").alias("created_at"), F.col("updated_at_text").alias("updated_at")
+    )
+
+
+def parse_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Event time of each message from epoch seconds, digit text or ISO text."""
+    return valid_messages(spark, base_dir).select("feed_offset", F.col("timestamp").alias("ts"))
+
+
+def feed_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected feed messages with the first failing check as reason."""
+    checked = feedsrc.validate_feed(txn_feed(spark, base_dir))
+    return checked.filter(F.col("reason").isNotNull()).select("feed_offset", "reason", "body")
+
+
+def case_variant_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.case_variant_wallets(valid_messages(spark, base_dir))
+
+
+def json_credit_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit scores from raw JSON messages (each valid object is one transaction)."""
+    txns = valid_messages(spark, base_dir).select("user", "type", "timestamp", "amountUSD")
+    return score_transactions(txns)
