@@ -7,15 +7,22 @@ such as type presence and scorecard minima/maxima, are computed eagerly).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens import __version__
+
 from ledgerlens.config import TRANSACTION_TYPES
 from ledgerlens.operators import activity, dedup, explore, graph, history, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
 from ledgerlens.operators.normalize import scoring_input
+from ledgerlens.plans import jobs
+from ledgerlens.plans.outputs import VersionedOutput
+from ledgerlens.session import join_path, output_root
 from ledgerlens.sources import feed as feedsrc
 from ledgerlens.sources.tables import asset_reserves, score_history, txn_feed, wallet_txns
 
@@ -428,6 +435,65 @@ def case_variant_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_credit_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Credit scores from raw JSON messages (each valid object is one transaction)."""
-    txns = valid_messages(spark, base_dir).select("user", "type", "timestamp", "amountUSD")
-    return score_transactions(txns)
+    """Credit scores from raw JSON messages, written as CSV and read back."""
+    result = jobs.json_credit_scoring(spark, txn_feed(spark, base_dir), job_output(spark, "json_credit_scoring"))
+    return result.scores
+
+
+# ---------------------------------------------------------------- whole jobs and sinks
+
+
+def job_output(spark: SparkSession, name: str) -> str:
+    """Output folder of a named job under the session's shared output root."""
+    return join_path(output_root(spark), name)
+
+
+def wallet_credit_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole scoring run; returns the scores read back from the written CSV."""
+    return jobs.wallet_credit_scoring(spark, wallet_txns(spark, base_dir), job_output(spark, "wallet_credit_scoring"))
+
+
+def score_analysis_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the report tables; return the overview table as written."""
+    root = job_output(spark, "score_analysis_report")
+    jobs.score_and_report(spark, scoring_input(wallet_txns(spark, base_dir)), root)
+    return jobs.read_report_table(spark, root, "overview")
+
+
+def report_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the report tables, then read back the three-band summary."""
+    root = job_output(spark, "report_roundtrip")
+    jobs.score_and_report(spark, scoring_input(wallet_txns(spark, base_dir)), root)
+    return jobs.read_report_table(spark, root, "risk_bands_3")
+
+
+def scores_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the scores as CSV (header, sorted by wallet) and read them back."""
+    root = job_output(spark, "scores_csv_roundtrip")
+    out = VersionedOutput(spark, root)
+    run = out.start_run()
+    run.write_csv(credit_scores(spark, base_dir).orderBy("user"), jobs.SCORES_TABLE)
+    run.commit()
+    return jobs.read_scores(spark, root)
+
+
+def transactions_dedup_written(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the deduplicated landed records and return the written table."""
+    return jobs.write_deduplicated(spark, wallet_txns(spark, base_dir), job_output(spark, "transactions_dedup"))
+
+
+RUN_AT = dt.datetime(2023, 8, 1, tzinfo=dt.timezone.utc)
+
+
+def scores_table_merge(spark: SparkSession, base_dir: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
+    """Upsert this run's scores into the current-score table (and log them)."""
+    root = job_output(spark, "scores_table_merge")
+    return jobs.merge_scores(
+        spark,
+        credit_scores(spark, base_dir),
+        score_history(spark, base_dir),
+        run_at,
+        root,
+        join_path(root, "score_history"),
+        model_version=f"ledgerlens-{__version__}",
+    )
