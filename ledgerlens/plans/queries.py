@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from ledgerlens import __version__
 
 from ledgerlens.config import TRANSACTION_TYPES
-from ledgerlens.operators import activity, dedup, explore, graph, history, quality, stats
+from ledgerlens.operators import activity, dedup, explore, graph, history, models, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
 from ledgerlens.operators.normalize import scoring_input
 from ledgerlens.plans import jobs
 from ledgerlens.plans.outputs import VersionedOutput
-from ledgerlens.session import join_path, output_root
+from ledgerlens.session import join_path, new_run_id, output_root
 from ledgerlens.sources import feed as feedsrc
-from ledgerlens.sources.tables import asset_reserves, score_history, txn_feed, wallet_txns
+from ledgerlens.sources.tables import asset_reserves, score_history, table_path, txn_feed, wallet_txns
+from ledgerlens.streaming import refresh
+from ledgerlens.streaming.pipeline import FeedPipeline, feed_source
 
 
 # ---------------------------------------------------------------- building blocks
@@ -497,3 +499,87 @@ def scores_table_merge(spark: SparkSession, base_dir: str, run_at: dt.datetime =
         join_path(root, "score_history"),
         model_version=f"ledgerlens-{__version__}",
     )
+
+
+# ---------------------------------------------------------------- streaming feed
+
+
+def run_feed_pipeline(spark: SparkSession, base_dir: str, name: str) -> FeedPipeline:
+    """Stream the whole feed of ``base_dir`` through a fresh pipeline folder."""
+    pipeline = FeedPipeline(spark, join_path(job_output(spark, name), new_run_id()))
+    folder, pattern = feed_source(table_path(base_dir, "txn_feed"))
+    pipeline.run(folder, pattern)
+    return pipeline
+
+
+INGESTED_COLUMNS = ("id", "updated_at", "user", "type", "original_action", "timestamp", "amount", "assetPriceUSD",
+                    "amountUSD", "version", "feed_offset")
+
+
+def feed_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accepted feed records ingested by the streaming pipeline (one per id and update)."""
+    return run_feed_pipeline(spark, base_dir, "feed_ingest_stream").record_table().select(*INGESTED_COLUMNS)
+
+
+def streaming_wallet_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-wallet totals kept current by the streaming pipeline."""
+    return run_feed_pipeline(spark, base_dir, "streaming_wallet_features").wallet_totals()
+
+
+def streaming_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily records and USD volume per type, late records in their own day."""
+    return run_feed_pipeline(spark, base_dir, "streaming_daily_volume").daily_volume()
+
+
+def streaming_liquidation_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One alert per liquidation, numbered within its wallet by event time."""
+    return run_feed_pipeline(spark, base_dir, "streaming_liquidation_alerts").liquidation_alerts()
+
+
+def transactions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed records merged with accepted feed records, latest version per id."""
+    feed = run_feed_pipeline(spark, base_dir, "transactions_upsert_feed").record_table()
+    merged = dedup.upsert_records(dedup.landed_record_view(wallet_txns(spark, base_dir)), feed)
+    out = VersionedOutput(spark, job_output(spark, "transactions_upsert"))
+    run = out.start_run()
+    run.write_parquet(merged, "transactions")
+    run.commit()
+    return out.read_parquet("transactions")
+
+
+def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored wallet totals refreshed with the feed, recomputing touched wallets only."""
+    landed_all = dedup.landed_record_view(wallet_txns(spark, base_dir))
+    landed = dedup.latest_versions(landed_all, "id", "updated_at")
+    out = VersionedOutput(spark, job_output(spark, "incremental_feature_refresh"))
+    first = out.start_run()
+    first.write_parquet(refresh.record_totals(landed), "wallet_totals")
+    first.commit()
+    stored = out.read_parquet("wallet_totals")
+    feed = run_feed_pipeline(spark, base_dir, "incremental_feature_refresh_feed").record_table()
+    merged = dedup.upsert_records(landed_all, feed)
+    refreshed = refresh.refresh_totals(stored, landed, merged, feed.select("id").distinct())
+    second = out.start_run()
+    second.write_parquet(refreshed, "wallet_totals")
+    second.commit()
+    return out.read_parquet("wallet_totals")
+
+
+# ---------------------------------------------------------------- learned models
+
+
+def wallet_segments(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
+    """Behavioural segments: k-means over the scaled scoring inputs."""
+    return models.segment_wallets(landed_scoring(spark, base_dir)[1].scaled, k=k)
+
+
+def scorecard_weight_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scorecard weights learned from later liquidations, beside the fixed ones."""
+    labelled = models.labelled_wallets(scoring_input(wallet_txns(spark, base_dir)))
+    return models.fit_weights(labelled.data)
+
+
+def liquidation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each wallet's modelled probability of being liquidated in the later period."""
+    labelled = models.labelled_wallets(scoring_input(wallet_txns(spark, base_dir)))
+    return models.liquidation_risk(labelled.data).predictions
