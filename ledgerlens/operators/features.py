@@ -71,18 +71,23 @@ def _ratio(numerator: str, denominator: str, active: bool):
     return F.try_divide(F.col(quote(numerator)), F.col(quote(denominator)) + F.lit(1.0))
 
 
-def finish_features(activity: DataFrame, present: dict[str, bool], types=TRANSACTION_TYPES) -> DataFrame:
-    """Zero-fill, add age and ratios, drop the NULL wallet, fix column order."""
+def finish_features(
+    activity: DataFrame, present: dict[str, bool] | None, types=TRANSACTION_TYPES, keep_null_user: bool = False
+) -> DataFrame:
+    """Zero-fill, add age and ratios, drop the NULL wallet, fix column order.
+
+    With ``present=None`` both ratios are computed whatever types occur.
+    """
     sums = {usd_column(name): F.coalesce(F.col(quote(usd_column(name))), F.lit(0.0)) for name in types}
 
     def has(name: str) -> bool:
-        return name in types and present.get(name, False)
+        return name in types and (present is None or present.get(name, False))
 
     repay_active = has("Repay") and has("Borrow")
     redeem_active = has("RedeemUnderlying") and has("Deposit")
+    rows = activity if keep_null_user else activity.filter(F.col("user").isNotNull())
     out = (
-        activity.filter(F.col("user").isNotNull())
-        .withColumns(
+        rows.withColumns(
             {
                 "total_volume_usd": F.coalesce(F.col("total_volume_usd"), F.lit(0.0)),
                 "wallet_age_days": F.coalesce(
@@ -109,21 +114,29 @@ class WalletFeatures:
     table: DataFrame
     present: dict[str, bool]
     types: tuple[str, ...]
+    input_stats: dict | None = None
 
     @property
     def present_types(self) -> set[str]:
         return {name for name, flag in self.present.items() if flag}
 
 
-def build_wallet_features(txns: DataFrame, types=TRANSACTION_TYPES) -> WalletFeatures:
+def build_wallet_features(txns: DataFrame, types=TRANSACTION_TYPES, fit_scorecard: bool = False) -> WalletFeatures:
     """Features of every non-NULL wallet, with type presence over all rows.
 
-    The per-wallet aggregate is materialised once (checkpoint or persist)
-    because the presence check, the scorecard fit and the scoring pass all
-    read it; the raw transactions are scanned once.
+    The per-wallet aggregate is materialised once (a written table or a
+    persist) because the presence check, the scorecard fit and the scoring
+    pass all read it; the raw transactions are scanned once.  With
+    ``fit_scorecard`` the presence check and the scorecard's min/max fit run
+    as one aggregate.
     """
     types = tuple(types)
     activity = reuse(wallet_activity(txns, types))
+    if fit_scorecard:
+        from ledgerlens.operators.scorecard import fit_presence_and_inputs
+
+        present, stats = fit_presence_and_inputs(activity, types)
+        return WalletFeatures(finish_features(activity, present, types), present, types, stats)
     present = type_presence(activity, types)
     return WalletFeatures(finish_features(activity, present, types), present, types)
 

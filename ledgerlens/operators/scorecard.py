@@ -150,17 +150,51 @@ class ScoredWallets:
     raw_stats: tuple
 
 
-def score_features(features: DataFrame, present_types=None) -> ScoredWallets:
+def score_features(features: DataFrame, present_types=None, input_stats=None) -> ScoredWallets:
     """Score every wallet of a feature table (one row per wallet).
 
     ``present_types`` are the transaction types seen in the data; leave it
     ``None`` to judge the optional terms by which columns the table has.
+    ``input_stats`` are minima and maxima already fitted (see
+    :func:`fit_presence_and_inputs`); without them they are fitted here.
     """
     terms = scorecard_terms(features.columns, present_types)
     inputs = clean_log_inputs(features, terms)
-    input_stats = fit_min_max(inputs, SCORING_INPUTS)
+    if input_stats is None:
+        input_stats = fit_min_max(inputs, SCORING_INPUTS)
+    input_stats = {
+        t.name: (input_stats[t.name] if t.active and t.source is not None else (0.0, 0.0)) for t in terms
+    }
     scaled = scale_inputs(inputs, input_stats)
     raw = raw_scores(scaled, terms)
     raw_stats = fit_min_max(raw, ["raw_score"])["raw_score"]
     scores = raw.select("user", rescale_to_score(F.col("raw_score"), *raw_stats).alias("credit_score"))
     return ScoredWallets(terms, inputs, scaled, raw, scores, input_stats, raw_stats)
+
+
+def fit_presence_and_inputs(activity: DataFrame, types) -> tuple[dict[str, bool], dict]:
+    """Type presence and scoring-input minima/maxima in ONE aggregate.
+
+    ``activity`` is the per-wallet aggregate including the NULL-wallet
+    group.  Presence is judged over every group; minima and maxima only
+    over real wallets, from the inputs as they are when every term applies.
+    The caller zeroes the statistics of terms that turn out not to apply.
+    """
+    from ledgerlens.operators.features import finish_features
+
+    ungated = finish_features(activity, None, types, keep_null_user=True)
+    terms = scorecard_terms(ungated.columns, None)
+    real = F.col("user").isNotNull()
+    presence = [(F.sum(F.col(f"count_{i}")) > 0).alias(f"has_{name}") for i, name in enumerate(types)]
+    bounds = []
+    for c in SCORING_INPUTS:
+        value = F.when(real, F.col(f"in_{c}"))
+        bounds += [F.min(value).alias(f"lo_{c}"), F.max(value).alias(f"hi_{c}")]
+    row = ungated.select(
+        "user",
+        *[F.col(quote(n)).alias(f"count_{i}") for i, n in enumerate(types)],
+        *[_input_column(t).alias(f"in_{t.name}") for t in terms],
+    ).agg(*presence, *bounds).first()
+    present = {name: bool(row[f"has_{name}"]) for name in types}
+    stats = {c: (row[f"lo_{c}"], row[f"hi_{c}"]) for c in SCORING_INPUTS}
+    return present, stats

@@ -67,9 +67,9 @@ def score_and_report(
     ``on_step`` is called with each step name as it completes (progress
     reporting); an exception raised there stops the run before commit.
     """
-    wf = feat.build_wallet_features(txns, types)
+    wf = feat.build_wallet_features(txns, types, fit_scorecard=True)
     on_step("features")
-    scored = sc.score_features(wf.table, wf.present_types)
+    scored = sc.score_features(wf.table, wf.present_types, wf.input_stats)
     scores = reuse(scored.scores)
     on_step("scores")
     out = VersionedOutput(spark, output_root)
@@ -119,8 +119,8 @@ def json_credit_scoring(spark: SparkSession, feed: DataFrame, output_root: str)
     parsed = reuse(feedsrc.message_columns(feedsrc.parse_messages(feed)))
     skipped = parsed.filter(~F.col("is_object")).count()
     txns = parsed.filter(F.col("is_object")).select("user", "type", "timestamp", "amountUSD")
-    wf = feat.build_wallet_features(txns)
-    scores = sc.score_features(wf.table, wf.present_types).scores
+    wf = feat.build_wallet_features(txns, fit_scorecard=True)
+    scores = sc.score_features(wf.table, wf.present_types, wf.input_stats).scores
     out = VersionedOutput(spark, output_root)
     run = out.start_run()
     run.write_csv(scores.orderBy("user"), SCORES_TABLE)

@@ -39,8 +39,13 @@ def features_from_transactions(txns: DataFrame, types=TRANSACTION_TYPES) -> feat
 
 def score_transactions(txns: DataFrame, types=TRANSACTION_TYPES) -> DataFrame:
     """(user, credit_score) from normalised transactions."""
-    wf = features_from_transactions(txns, types)
-    return sc.score_features(wf.table, wf.present_types).scores
+    return scoring_run(txns, types)[1].scores
+
+
+def scoring_run(txns: DataFrame, types=TRANSACTION_TYPES) -> tuple[feat.WalletFeatures, sc.ScoredWallets]:
+    """Features and every scoring stage from normalised transactions."""
+    wf = feat.build_wallet_features(txns, types, fit_scorecard=True)
+    return wf, sc.score_features(wf.table, wf.present_types, wf.input_stats)
 
 
 def credit_scores_from_raw(raw: DataFrame, types=TRANSACTION_TYPES) -> DataFrame:
@@ -53,8 +58,7 @@ def landed_features(spark: SparkSession, base_dir: str) -> feat.WalletFeatures:
 
 
 def landed_scoring(spark: SparkSession, base_dir: str) -> tuple[feat.WalletFeatures, sc.ScoredWallets]:
-    wf = landed_features(spark, base_dir)
-    return wf, sc.score_features(wf.table, wf.present_types)
+    return scoring_run(scoring_input(wallet_txns(spark, base_dir)))
 
 
 # ---------------------------------------------------------------- features

@@ -48,13 +48,20 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a result that several later jobs read.
 
-    With a shared checkpoint folder the result is written there and its
-    lineage is cut, so a lost executor does not force recomputation from the
-    raw scan.  Without one it is persisted (memory, then disk); a lost block
-    is then recomputed from lineage, which is still correct.
+    With a shared checkpoint folder the result is written there once as a
+    Parquet table and read back, which cuts the lineage: a lost executor
+    never forces a rescan of the raw input, and later reads still prune
+    columns.  (An eager ``checkpoint()`` would compute the plan twice, once
+    to count and once to write.)  Without a checkpoint folder the result is
+    persisted in memory and on disk; a lost block is then recomputed from
+    lineage, which is still correct.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark)
+    if folder:
+        path = join_path(folder, "ledgerlens-tables", new_run_id())
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
