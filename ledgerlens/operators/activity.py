@@ -202,3 +202,32 @@ def approx_distinct_wallets_daily(raw: DataFrame, rsd: float = 0.01) -> DataFram
     return b.groupBy(utc_day(from_epoch_seconds("timestamp")).alias("day")).agg(
         F.approx_count_distinct("userWallet", rsd).cast("double").alias("wallets_estimate")
     )
+
+
+INFLOW_TYPES = ("Deposit", "Repay")
+OUTFLOW_TYPES = ("Borrow", "RedeemUnderlying")
+
+
+def reserve_daily_flows(records: DataFrame, reserves: DataFrame) -> DataFrame:
+    """Per listed reserve and UTC day: whole tokens flowing in and out.
+
+    Deposits and repayments bring liquidity into a reserve; borrows and
+    redemptions take it out.  Records without a time or with an unlisted
+    reserve are left out.
+    """
+    b = _base(records).filter(F.col("ts").isNotNull() & F.col("raw_type").isin(*INFLOW_TYPES, *OUTFLOW_TYPES))
+    r = broadcast_if_small(reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals"))
+    tokens = F.col("amount") / _scale("decimals")
+    inflow = F.coalesce(F.sum(F.when(F.col("raw_type").isin(*INFLOW_TYPES), tokens)), F.lit(0.0))
+    outflow = F.coalesce(F.sum(F.when(F.col("raw_type").isin(*OUTFLOW_TYPES), tokens)), F.lit(0.0))
+    return (
+        b.join(r, "pool_id", "inner")
+        .groupBy("pool_id", utc_day("ts").alias("day"))
+        .agg(
+            F.first("reserve_symbol").alias("symbol"),
+            F.count(F.lit(1)).alias("transactions"),
+            inflow.alias("inflow_tokens"),
+            outflow.alias("outflow_tokens"),
+        )
+        .withColumn("net_tokens", F.col("inflow_tokens") - F.col("outflow_tokens"))
+    )

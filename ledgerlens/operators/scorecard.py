@@ -198,3 +198,20 @@ def fit_presence_and_inputs(activity: DataFrame, types) -> tuple[dict[str, bool]
     present = {name: bool(row[f"has_{name}"]) for name in types}
     stats = {c: (row[f"lo_{c}"], row[f"hi_{c}"]) for c in SCORING_INPUTS}
     return present, stats
+
+
+def term_contributions(scored: ScoredWallets) -> DataFrame:
+    """Each term's weight x scaled input per wallet, beside raw and final score.
+
+    The contributions of a wallet add up to its raw score; a term that does
+    not apply contributes 0.
+    """
+    parts = [
+        (F.col(quote(t.name)) * F.lit(t.weight) if t.active else F.lit(0.0)).alias(t.name) for t in scored.terms
+    ]
+    contributions = scored.scaled.select("user", *parts)
+    return (
+        contributions.join(scored.raw, "user")
+        .join(scored.scores, "user")
+        .select("user", "credit_score", "raw_score", *[t.name for t in scored.terms])
+    )

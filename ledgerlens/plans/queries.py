@@ -587,3 +587,16 @@ def liquidation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each wallet's modelled probability of being liquidated in the later period."""
     labelled = models.labelled_wallets(scoring_input(wallet_txns(spark, base_dir)))
     return models.liquidation_risk(labelled.data).predictions
+
+
+# ---------------------------------------------------------------- explanations and flows
+
+
+def score_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each wallet's score broken into the weighted contribution of every term."""
+    return sc.term_contributions(landed_scoring(spark, base_dir)[1])
+
+
+def reserve_daily_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per listed reserve and day: tokens deposited or repaid versus borrowed or redeemed."""
+    return activity.reserve_daily_flows(latest_records(spark, base_dir), asset_reserves(spark, base_dir))

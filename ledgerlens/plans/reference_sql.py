@@ -386,7 +386,29 @@ SELECT coalesce(s."user", p.wallet) AS wallet,
        CASE WHEN s."user" IS NOT NULL THEN 'current' ELSE 'history' END AS source
 FROM scores s FULL OUTER JOIN prior p ON s."user" = p.wallet"""
 
+SCORE_CONTRIBUTIONS = f"""{SCORED},
+pres_w AS (SELECT has_liq, has_deposit FROM pres)
+SELECT scaled."user", scores.credit_score, raw.raw_score,
+  scaled."wallet_age_days" * 0.15::DOUBLE AS "wallet_age_days",
+  scaled."transaction_count" * 0.10::DOUBLE AS "transaction_count",
+  scaled."log_total_volume_usd" * 0.15::DOUBLE AS "log_total_volume_usd",
+  scaled."repay_to_borrow_ratio" * 0.25::DOUBLE AS "repay_to_borrow_ratio",
+  CASE WHEN has_liq THEN scaled."LiquidationCall" * (-0.35)::DOUBLE ELSE 0.0 END AS "LiquidationCall",
+  CASE WHEN has_deposit THEN scaled."log_deposit_total_usd" * 0.20::DOUBLE ELSE 0.0 END AS "log_deposit_total_usd"
+FROM scaled JOIN raw USING ("user") JOIN scores USING ("user"), pres_w"""
+RESERVE_DAILY_FLOWS = f"""WITH {DEDUP.strip()}
+SELECT r.pool_id, d.ts::DATE AS day, any_value(r.symbol) AS symbol, count(*)::BIGINT AS transactions,
+  coalesce(sum(d.amount / pow(10, r.decimals)) FILTER (WHERE d.raw_type IN ('Deposit', 'Repay')), 0.0) AS inflow_tokens,
+  coalesce(sum(d.amount / pow(10, r.decimals)) FILTER (WHERE d.raw_type IN ('Borrow', 'RedeemUnderlying')), 0.0) AS outflow_tokens,
+  coalesce(sum(d.amount / pow(10, r.decimals)) FILTER (WHERE d.raw_type IN ('Deposit', 'Repay')), 0.0)
+  - coalesce(sum(d.amount / pow(10, r.decimals)) FILTER (WHERE d.raw_type IN ('Borrow', 'RedeemUnderlying')), 0.0) AS net_tokens
+FROM d JOIN asset_reserves r ON d.pool_id = r.pool_id
+WHERE d.ts IS NOT NULL AND d.raw_type IN ('Deposit', 'Repay', 'Borrow', 'RedeemUnderlying')
+GROUP BY r.pool_id, 2"""
+
 REFERENCE_SQL: dict[str, str] = {
+    "score_contributions": SCORE_CONTRIBUTIONS,
+    "reserve_daily_flows": RESERVE_DAILY_FLOWS,
     "credit_scores": CREDIT_SCORES,
     "wallet_totals": WALLET_TOTALS,
     "type_counts": TYPE_COUNTS,

@@ -182,3 +182,11 @@ def test_role_matching_last_match_wins():
     assert roles["deposit"] == "DepositB_total_usd" and roles["repay"] == "Repay_total_usd"
     terms = sc.scorecard_terms(["DepositA_total_usd", "DepositB_total_usd"])
     assert [t.source for t in terms if t.name == "log_deposit_total_usd"] == ["DepositA_total_usd"]
+
+
+def test_contributions_add_up_to_raw_score(spark, sf001):
+    from ledgerlens.plans import queries as Q
+
+    terms = list(sc.SCORING_INPUTS)
+    for r in Q.score_contributions(spark, sf001).collect():
+        assert math.isclose(sum(r[t] for t in terms), r["raw_score"], rel_tol=1e-9, abs_tol=1e-12)
