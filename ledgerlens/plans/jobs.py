@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,9 +78,14 @@ def score_and_report(
     run.write_csv(scores.orderBy("user"), SCORES_TABLE)
     on_step("scores_written")
     scored_features = reuse(wf.table.join(scores, "user", "inner"))
-    for name, table in report_tables(scored_features).items():
-        run.write_parquet(table, name)
-        on_step(f"report:{name}")
+    # The report tables are independent small jobs: submit them together so
+    # the scheduler can overlap them, then commit once all are written.
+    tables = report_tables(scored_features)
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        pending = {name: pool.submit(run.write_parquet, table, name) for name, table in tables.items()}
+        for name, future in pending.items():
+            future.result()
+            on_step(f"report:{name}")
     run.commit()
     on_step("committed")
     return ScoringResult(run.run_id, scores, scored_features, wf.present_types)
@@ -116,9 +122,12 @@ class JsonScoringResult:
 
 def json_credit_scoring(spark: SparkSession, feed: DataFrame, output_root: str) -> JsonScoringResult:
     """Score wallets from raw JSON messages; non-JSON messages are counted and skipped."""
-    parsed = reuse(feedsrc.message_columns(feedsrc.parse_messages(feed)))
-    skipped = parsed.filter(~F.col("is_object")).count()
-    txns = parsed.filter(F.col("is_object")).select("user", "type", "timestamp", "amountUSD")
+    # Parse every body once into a narrow table; the skip count and the
+    # features both read it, so JSON is never parsed twice.
+    parsed = feedsrc.message_columns(feedsrc.parse_messages(feed))
+    narrow = reuse(parsed.select("is_object", "user", "type", "timestamp", "amountUSD"))
+    skipped = narrow.filter(~F.col("is_object")).count()
+    txns = narrow.filter(F.col("is_object")).select("user", "type", "timestamp", "amountUSD")
     wf = feat.build_wallet_features(txns, fit_scorecard=True)
     scores = sc.score_features(wf.table, wf.present_types, wf.input_stats).scores
     out = VersionedOutput(spark, output_root)

@@ -12,6 +12,7 @@ old runs stay until an operator prunes them.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,18 +67,21 @@ class Run:
         self.output = output
         self.run_id = run_id
         self.tables: list[str] = []
+        self._lock = threading.Lock()
 
     def write_parquet(self, df: DataFrame, table: str) -> str:
         path = self.output.run_path(self.run_id, table)
         df.write.mode("errorifexists").parquet(path)
-        self.tables.append(table)
+        with self._lock:
+            self.tables.append(table)
         return path
 
     def write_csv(self, df: DataFrame, table: str) -> str:
         """CSV with a header line in every part file; part order follows row order."""
         path = self.output.run_path(self.run_id, table)
         df.write.mode("errorifexists").option("header", True).csv(path)
-        self.tables.append(table)
+        with self._lock:
+            self.tables.append(table)
         return path
 
     def commit(self) -> str:

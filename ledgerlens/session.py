@@ -61,7 +61,7 @@ def reuse(df: DataFrame) -> DataFrame:
     if folder:
         path = join_path(folder, "ledgerlens-tables", new_run_id())
         df.write.parquet(path)
-        return spark.read.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
