@@ -176,3 +176,35 @@ def merge_scores(
     )
     appended.write.mode("append").parquet(history_path)
     return out.read_parquet("current_scores")
+
+
+def route_feed(spark: SparkSession, feed: DataFrame, output_root: str) -> DataFrame:
+    """Validate feed messages; write rejected ones to quarantine and pass the rest on.
+
+    Both tables are written in one committed run: ``quarantine`` (offset,
+    reason, body) and ``accepted`` (the parsed canonical columns of every
+    message without a reason).  Returns the written quarantine table.
+    """
+    checked = reuse(
+        feedsrc.validate_feed(feed).select(
+            "feed_offset", "reason", "body", "id", "created_at_text", "updated_at_text", "user", "type",
+            "original_action", "timestamp", "amount", "assetPriceUSD", "amountUSD", "version", "liquidator",
+        )
+    )
+    out = VersionedOutput(spark, output_root)
+    run = out.start_run()
+    run.write_parquet(checked.filter(F.col("reason").isNotNull()).select("feed_offset", "reason", "body"), "quarantine")
+    run.write_parquet(checked.filter(F.col("reason").isNull()).drop("reason", "body"), "accepted")
+    run.commit()
+    return out.read_parquet("quarantine")
+
+
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_root: str) -> VersionedOutput:
+    """Write named tables as one committed run (concurrently) and return the output."""
+    out = VersionedOutput(spark, output_root)
+    run = out.start_run()
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for future in [pool.submit(run.write_parquet, df, name) for name, df in tables.items()]:
+            future.result()
+    run.commit()
+    return out

@@ -246,8 +246,13 @@ def exploration_tables(spark: SparkSession, base_dir: str, n: int = 5) -> dict[s
 
 
 def transaction_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Column profile of the raw table (a struct counts when the struct is set)."""
-    return exploration_tables(spark, base_dir)["profile"]
+    """Explore the raw table: write preview, profile, types and action counts; return the profile.
+
+    In the profile a struct column counts as set when the struct itself is
+    not NULL, whatever its fields hold.
+    """
+    out = jobs.write_tables(spark, exploration_tables(spark, base_dir), job_output(spark, "transaction_exploration"))
+    return out.read_parquet("profile")
 
 
 # ---------------------------------------------------------------- deduplicated activity
@@ -332,9 +337,17 @@ def profile_columns(scored: DataFrame) -> list[str]:
 
 
 def band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Exact profile of every numeric feature in the High and Low Risk bands."""
+    """Exact profile of every numeric feature in the High and Low Risk bands.
+
+    The two date columns are profiled per band in a table of their own;
+    both tables are written, and the numeric one is returned.
+    """
     scored = scored_features(spark, base_dir)
-    return stats.band_profile(scored, profile_columns(scored))
+    tables = {
+        "band_profile": stats.band_profile(scored, profile_columns(scored)),
+        "band_date_profile": stats.band_date_profile(scored, jobs.DATE_COLUMNS),
+    }
+    return jobs.write_tables(spark, tables, job_output(spark, "band_profile")).read_parquet("band_profile")
 
 
 MONEY_COLUMNS = ("total_volume_usd",) + tuple(feat.usd_column(t) for t in TRANSACTION_TYPES)
@@ -431,9 +444,11 @@ def parse_timestamps(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feed_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rejected feed messages with the first failing check as reason."""
-    checked = feedsrc.validate_feed(txn_feed(spark, base_dir))
-    return checked.filter(F.col("reason").isNotNull()).select("feed_offset", "reason", "body")
+    """Rejected feed messages with the first failing check as reason (written, then read back).
+
+    Accepted messages are written beside them for ingestion.
+    """
+    return jobs.route_feed(spark, txn_feed(spark, base_dir), job_output(spark, "feed_validation_quarantine"))
 
 
 def case_variant_wallets(spark: SparkSession, base_dir: str) -> DataFrame:
