@@ -57,7 +57,13 @@ class VersionedOutput:
         return self.spark.read.parquet(self.path(table))
 
     def read_csv(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.option("header", True).schema(schema).csv(self.path(table))
+        return (
+            self.spark.read.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .schema(schema)
+            .csv(self.path(table))
+        )
 
 
 class Run:
@@ -77,9 +83,19 @@ class Run:
         return path
 
     def write_csv(self, df: DataFrame, table: str) -> str:
-        """CSV with a header line in every part file; part order follows row order."""
+        """CSV with a header line in every part file; part order follows row order.
+
+        Values are written exactly: Spark's CSV writer trims surrounding
+        spaces unless told not to.
+        """
         path = self.output.run_path(self.run_id, table)
-        df.write.mode("errorifexists").option("header", True).csv(path)
+        (
+            df.write.mode("errorifexists")
+            .option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(path)
+        )
         with self._lock:
             self.tables.append(table)
         return path

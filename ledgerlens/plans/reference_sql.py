@@ -458,3 +458,150 @@ REFERENCE_SQL: dict[str, str] = {
     "score_history_by_run": SCORE_HISTORY_BY_RUN,
     "scores_table_merge": SCORES_TABLE_MERGE,
 }
+
+# ---------------------------------------------------------------- JSON feed
+
+_ISO = "[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)"
+
+
+def _unwrap(path: str, key: str) -> str:
+    return (
+        f"CASE json_type(j, '{path}') WHEN 'OBJECT' THEN json_extract_string(j, '{path}.\"{key}\"') "
+        f"WHEN 'NULL' THEN NULL ELSE json_extract_string(j, '{path}') END"
+    )
+
+
+def _iso(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '{_ISO}') THEN (TRY_CAST({text} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END"
+
+
+_TS_TEXT = "json_extract_string(j, '$.timestamp')"
+_EVENT_TS = (
+    f"CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_full_match({_TS_TEXT}, '[0-9]{{1,12}}') "
+    f"THEN make_timestamp({_TS_TEXT}::BIGINT * 1000000) "
+    f"WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN {_iso(_TS_TEXT)} END"
+)
+_AMOUNT = "json_extract_string(j, '$.actionData.amount')"
+_PRICE = "json_extract_string(j, '$.actionData.assetPriceUSD')"
+
+FEED = f"""
+msgs AS (
+  SELECT feed_offset, body,
+         coalesce(CASE WHEN json_valid(body) THEN json_type(body::JSON) = 'OBJECT' END, false) AS is_object
+  FROM txn_feed),
+fm AS (
+  SELECT feed_offset, body, j,
+    {_unwrap('$._id', '$oid')} AS id,
+    {_unwrap('$.createdAt', '$date')} AS created_at_text,
+    {_unwrap('$.updatedAt', '$date')} AS updated_at_text,
+    json_extract_string(j, '$.userWallet') AS u,
+    coalesce(json_extract_string(j, '$.actionData.type'), 'nan') AS type,
+    json_extract_string(j, '$.action') AS original_action,
+    {_EVENT_TS} AS ts,
+    {num(_AMOUNT)} AS amount, {num(_PRICE)} AS price,
+    TRY_CAST(json_extract_string(j, '$.__v') AS INTEGER) AS version,
+    json_extract_string(j, '$.actionData.liquidatorId') AS liquidator
+  FROM (SELECT feed_offset, body, body::JSON AS j FROM msgs WHERE is_object))"""
+
+
+def _bad_number(field: str) -> str:
+    path = f"'$.actionData.{field}'"
+    text = f"json_extract_string(fm.j, {path})"
+    return (
+        f"(json_type(fm.j, {path}) IN ('BOOLEAN', 'OBJECT', 'ARRAY') OR (json_type(fm.j, {path}) = 'VARCHAR' AND NOT ("
+        f"regexp_full_match({text}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+        f"OR regexp_full_match(lower({text}), '[+-]?inf(inity)?'))))"
+    )
+
+
+CHECKED = f"""{FEED},
+checked AS (
+  SELECT m.feed_offset, m.body,
+    CASE WHEN NOT m.is_object THEN 'not_json'
+         WHEN fm.id IS NULL OR fm.original_action IS NULL OR coalesce(json_type(fm.j, '$.actionData'), 'NULL') <> 'OBJECT'
+              OR fm.updated_at_text IS NULL THEN 'missing_field'
+         WHEN fm.u IS NULL OR trim(fm.u) = '' THEN 'missing_wallet'
+         WHEN {_bad_number('amount')} OR {_bad_number('assetPriceUSD')} THEN 'bad_number'
+    END AS reason
+  FROM msgs m LEFT JOIN fm USING (feed_offset)),
+acc AS (
+  SELECT fm.*, {_iso('fm.updated_at_text')} AS updated_at, {usd('fm.amount', 'fm.price')} AS usd
+  FROM fm JOIN checked USING (feed_offset) WHERE checked.reason IS NULL),
+once AS (SELECT * FROM acc QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY feed_offset) = 1),
+latest AS (SELECT * FROM once QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, feed_offset) = 1)"""
+
+PARSE_TIMESTAMPS = f"WITH {FEED.strip()}\nSELECT feed_offset, ts FROM fm"
+UNWRAP_EXTENDED_JSON = f"WITH {FEED.strip()}\nSELECT feed_offset, id, created_at_text AS created_at, updated_at_text AS updated_at FROM fm"
+CASE_VARIANT_WALLETS = f"""WITH {FEED.strip()}
+SELECT lower(regexp_replace(u, '^\\s+|\\s+$', '', 'g')) AS canonical, count(DISTINCT u)::BIGINT AS variants,
+       count(*)::BIGINT AS messages
+FROM fm WHERE u IS NOT NULL GROUP BY 1 HAVING count(DISTINCT u) >= 2"""
+FEED_VALIDATION_QUARANTINE = f"WITH {CHECKED.strip()}\nSELECT feed_offset, reason, body FROM checked WHERE reason IS NOT NULL"
+JSON_CREDIT_SCORING = (
+    "WITH "
+    + FEED.strip()
+    + ",\ntx AS (SELECT id, u, type, ts, amount, price FROM fm),\n"
+    + f"txv AS (SELECT *, {usd('amount', 'price')} AS usd FROM tx),{PRESENCE},{FEATURES},{SCORING}\n"
+    + 'SELECT "user", credit_score FROM scores'
+)
+FEED_INGEST_STREAM = f"""WITH {CHECKED.strip()}
+SELECT id, updated_at, u AS "user", type, original_action, ts AS "timestamp", amount, price AS assetPriceUSD,
+       usd AS amountUSD, version, feed_offset
+FROM once"""
+STREAMING_WALLET_FEATURES = f"""WITH {CHECKED.strip()}
+SELECT u AS "user", count(*)::BIGINT AS transaction_count, min(ts) AS first_ts, max(ts) AS last_ts,
+       coalesce(sum(usd), 0.0) AS total_volume_usd
+FROM latest WHERE u IS NOT NULL GROUP BY u"""
+STREAMING_DAILY_VOLUME = f"""WITH {CHECKED.strip()}
+SELECT ts::DATE AS day, type, count(*)::BIGINT AS transactions, coalesce(sum(usd), 0.0) AS usd_volume
+FROM latest WHERE ts IS NOT NULL GROUP BY 1, 2"""
+STREAMING_LIQUIDATION_ALERTS = f"""WITH {CHECKED.strip()}
+SELECT id, u AS "user", liquidator, ts, row_number() OVER (PARTITION BY u ORDER BY ts, id)::BIGINT AS nth
+FROM latest WHERE type = 'LiquidationCall' AND u IS NOT NULL AND ts IS NOT NULL"""
+_UPSERT = f"""{CHECKED},
+landed AS (
+  SELECT _id AS id, userWallet AS u, coalesce(actionData['type'], 'nan') AS type, {epoch_ts('"timestamp"')} AS ts,
+         {usd(num("actionData['amount']"), num("actionData['assetPriceUSD']"))} AS usd, __v AS version,
+         (updatedAt AT TIME ZONE 'UTC') AS updated_at, 'landed' AS source, NULL::BIGINT AS feed_offset
+  FROM wallet_txns),
+both_sides AS (
+  SELECT * FROM landed
+  UNION ALL SELECT id, u, type, ts, usd, version, updated_at, 'feed', feed_offset FROM once),
+merged AS (
+  SELECT * FROM both_sides
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, (source = 'feed') DESC, feed_offset) = 1)"""
+TRANSACTIONS_UPSERT = f"""WITH {_UPSERT.strip()}
+SELECT id, u AS "user", type, ts AS "timestamp", usd AS amountUSD, version, updated_at, source FROM merged"""
+INCREMENTAL_FEATURE_REFRESH = f"""WITH {_UPSERT.strip()}
+SELECT u AS "user", count(*)::BIGINT AS transaction_count, min(ts) AS first_transaction_date,
+       max(ts) AS last_transaction_date, coalesce(sum(usd), 0.0) AS total_volume_usd,
+       coalesce(((epoch_us(max(ts)) - epoch_us(min(ts))) // 86400000000)::BIGINT, 0) AS wallet_age_days
+FROM merged WHERE u IS NOT NULL GROUP BY u"""
+LIQUIDATOR_COMPONENTS = """
+WITH RECURSIVE edges AS (
+  SELECT userWallet AS a, actionData['liquidatorId'] AS b FROM wallet_txns
+  WHERE actionData['type'] = 'LiquidationCall' AND userWallet IS NOT NULL AND actionData['liquidatorId'] IS NOT NULL),
+links AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges UNION SELECT a, a FROM edges UNION SELECT b, b FROM edges),
+reach(v, r) AS (
+  SELECT a, b FROM links
+  UNION
+  SELECT reach.v, links.b FROM reach JOIN links ON reach.r = links.a),
+comp AS (SELECT v AS wallet, min(r) AS component FROM reach GROUP BY v)
+SELECT wallet, component, count(*) OVER (PARTITION BY component)::BIGINT AS size FROM comp"""
+
+REFERENCE_SQL.update(
+    {
+        "parse_timestamps": PARSE_TIMESTAMPS,
+        "unwrap_extended_json": UNWRAP_EXTENDED_JSON,
+        "case_variant_wallets": CASE_VARIANT_WALLETS,
+        "feed_validation_quarantine": FEED_VALIDATION_QUARANTINE,
+        "json_credit_scoring": JSON_CREDIT_SCORING,
+        "feed_ingest_stream": FEED_INGEST_STREAM,
+        "streaming_wallet_features": STREAMING_WALLET_FEATURES,
+        "streaming_daily_volume": STREAMING_DAILY_VOLUME,
+        "streaming_liquidation_alerts": STREAMING_LIQUIDATION_ALERTS,
+        "transactions_upsert": TRANSACTIONS_UPSERT,
+        "incremental_feature_refresh": INCREMENTAL_FEATURE_REFRESH,
+        "liquidator_components": LIQUIDATOR_COMPONENTS,
+    }
+)
