@@ -61,6 +61,7 @@ class VersionedOutput:
             self.spark.read.option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", "\u0000")
             .schema(schema)
             .csv(self.path(table))
         )
@@ -86,7 +87,8 @@ class Run:
         """CSV with a header line in every part file; part order follows row order.
 
         Values are written exactly: Spark's CSV writer trims surrounding
-        spaces unless told not to.
+        spaces unless told not to.  Empty text is written as ``""`` and NULL
+        as an empty field, so the two stay apart when read back.
         """
         path = self.output.run_path(self.run_id, table)
         (
@@ -94,6 +96,7 @@ class Run:
             .option("header", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
+            .option("emptyValue", '""')
             .csv(path)
         )
         with self._lock:
