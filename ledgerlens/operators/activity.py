@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from ledgerlens.config import MISSING_TYPE
 from ledgerlens.functions.numbers import lenient_number, usd_value
 from ledgerlens.functions.times import from_epoch_seconds, seconds_between, utc_day, utc_month
+from ledgerlens.operators import stats
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.sequences import next_at_or_after
 
@@ -156,8 +157,13 @@ def monthly_cohorts(records: DataFrame) -> DataFrame:
     return active.join(cohort, "user").groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("wallets"))
 
 
-def asset_daily_prices(records: DataFrame) -> DataFrame:
-    """Per asset symbol and UTC day: observations, min, median and max USD price."""
+def asset_daily_prices(records: DataFrame, max_group_rows: int | None = None) -> DataFrame:
+    """Per asset symbol and UTC day: observations, min, exact median and max USD price.
+
+    ``max_group_rows`` bounds the records of one symbol and day (the input
+    row count will do); it chooses between the in-memory median and exact
+    selection (:func:`ledgerlens.operators.stats.describe_long`).
+    """
     b = _base(records)
     p = F.col("price")
     valid = (
@@ -167,11 +173,11 @@ def asset_daily_prices(records: DataFrame) -> DataFrame:
         & (F.abs(p) != float("inf"))
         & (p > 0)
     )
-    return b.filter(valid).groupBy("symbol", utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("observations"),
-        F.min(p).alias("min_price"),
-        F.median(p).alias("median_price"),
-        F.max(p).alias("max_price"),
+    long = b.filter(valid).select("symbol", utc_day("ts").alias("day"), p.alias("value"))
+    described = stats.describe_long(long, ["symbol", "day"], qs=(0.5,), max_group_rows=max_group_rows)
+    return described.select(
+        "symbol", "day", F.col("count").alias("observations"), F.col("min").alias("min_price"),
+        F.col("_q")[0].alias("median_price"), F.col("max").alias("max_price"),
     )
 
 

@@ -27,18 +27,95 @@ def _long(df: DataFrame, columns, ids=()) -> DataFrame:
     )
 
 
-def _describe_aggs(value: Column) -> list[Column]:
-    q = F.percentile(value, F.array(*[F.lit(x) for x in QUARTILES]))
+# Largest input (rows) for which the built-in exact ``percentile`` is used:
+# it keeps a group's distinct values in memory, so the input size bounds that
+# memory.  Larger inputs use :func:`_selected_quantiles`.
+IN_MEMORY_QUANTILE_ROWS = 1_000_000
+
+
+def _plain_aggs(value: Column) -> list[Column]:
     return [
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
         F.stddev_samp(value).alias("std"),
         F.min(value).alias("min"),
-        q.alias("_q"),
         F.max(value).alias("max"),
     ]
 
 
+def _interpolate(position: Column, lower_value: Column, upper_value: Column) -> Column:
+    """Spark's percentile interpolation between the values at floor/ceil(position)."""
+    lo, hi = F.floor(position), F.ceil(position)
+    return F.when(lo == hi, lower_value).when(lower_value == upper_value, lower_value).otherwise(
+        (hi - position) * lower_value + (position - lo) * upper_value
+    )
+
+
+def _selected_quantiles(long: DataFrame, keys, qs, value: str, accuracy: int) -> DataFrame:
+    """Exact quantiles per group by selection inside approximate brackets.
+
+    ``percentile_approx`` bounds the rank error by n/accuracy, so the values
+    at q -+ 2/accuracy bracket the target rank q(n-1).  Rows below each
+    bracket are counted; only rows inside a bracket (about 4n/accuracy per
+    group and quantile) are ranked with a window, and the two neighbouring
+    values are interpolated.  No group is ever gathered whole.
+    """
+    width = 2.0 / accuracy
+    lows = [max(0.0, q - width) for q in qs]
+    highs = [min(1.0, q + width) for q in qs]
+    v = F.col(value)
+    brackets = long.groupBy(*keys).agg(
+        F.count(v).alias("__n"), F.percentile_approx(v, lows + highs, accuracy).alias("__br")
+    )
+    joined = long.join(brackets, list(keys), "inner")
+    k = len(qs)
+    lo_at = [F.col("__br")[i] for i in range(k)]
+    hi_at = [F.col("__br")[k + i] for i in range(k)]
+    below = joined.groupBy(*keys).agg(
+        *[F.sum(F.when(v < lo_at[i], 1).otherwise(0)).alias(f"__below{i}") for i in range(k)]
+    )
+    inside = joined.select(
+        *keys, v.alias("__v"),
+        F.explode(F.array(*[F.when((v >= lo_at[i]) & (v <= hi_at[i]), F.lit(i)) for i in range(k)])).alias("__qi"),
+    ).filter(F.col("__qi").isNotNull())
+    ranked = inside.withColumn(
+        "__r", F.row_number().over(Window.partitionBy(*keys, "__qi").orderBy("__v")) - 1
+    )
+    with_base = ranked.join(below.join(brackets.select(*keys, "__n"), list(keys)), list(keys))
+    base = F.element_at(F.array(*[F.col(f"__below{i}") for i in range(k)]), F.col("__qi") + 1)
+    q_of = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("__qi") + 1)
+    position = q_of * (F.col("__n") - 1)
+    rank = base + F.col("__r")
+    picked = with_base.withColumn("__pos", position).withColumn("__rank", rank).filter(
+        (F.col("__rank") == F.floor("__pos")) | (F.col("__rank") == F.ceil("__pos"))
+    )
+    per_q = picked.groupBy(*keys, "__qi", "__pos").agg(
+        F.min_by("__v", "__rank").alias("__lo_v"), F.max_by("__v", "__rank").alias("__hi_v")
+    ).withColumn("__value", _interpolate(F.col("__pos"), F.col("__lo_v"), F.col("__hi_v")))
+    return per_q.groupBy(*keys).agg(
+        F.array(*[F.max(F.when(F.col("__qi") == i, F.col("__value"))) for i in range(k)]).alias("_q")
+    )
+
+
+def describe_long(long: DataFrame, keys, qs=QUARTILES, max_group_rows: int | None = None,
+                  accuracy: int = 10_000) -> DataFrame:
+    """count, mean, sample std, min, exact quantiles ``_q`` and max of ``value`` per group.
+
+    ``max_group_rows`` bounds the size of any group (for example the row
+    count of the table that was stacked); it picks the in-memory percentile
+    when small enough, else exact selection.
+    """
+    v = F.col("value")
+    if max_group_rows is None:
+        max_group_rows = long.count()
+    if max_group_rows <= IN_MEMORY_QUANTILE_ROWS:
+        q = F.percentile(v, F.array(*[F.lit(x) for x in qs])).alias("_q")
+        return long.groupBy(*keys).agg(*_plain_aggs(v), q)
+    plain = long.groupBy(*keys).agg(*_plain_aggs(v))
+    exact = _selected_quantiles(long.filter(v.isNotNull()), keys, qs, "value", accuracy)
+    return plain.join(exact, list(keys), "left")
+
+
 def _split_quartiles(df: DataFrame, keys) -> DataFrame:
     return df.select(
         *keys, "count", "mean", "std", "min",
@@ -46,14 +123,16 @@ def _split_quartiles(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns) -> DataFrame:
+def describe(df: DataFrame, columns, max_group_rows: int | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each column.
 
-    One row per column; the columns are stacked and aggregated in one pass
-    grouped by feature name (map-side partial aggregation).
+    One row per column; the columns are stacked and aggregated grouped by
+    feature name (map-side partial aggregation).  ``max_group_rows`` (by
+    default the table's row count) chooses the quantile method.
     """
-    long = _long(df, columns)
-    out = long.groupBy("feature").agg(*_describe_aggs(F.col("value")))
+    if max_group_rows is None:
+        max_group_rows = df.count()
+    out = describe_long(_long(df, columns), ["feature"], max_group_rows=max_group_rows)
     return _split_quartiles(out, ["feature"])
 
 
@@ -75,28 +154,31 @@ def label_bands(score: Column, bands, close_last: bool) -> Column:
     return expr
 
 
-def band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
+def band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS, max_group_rows: int | None = None) -> DataFrame:
     """describe() of each column within each score band; empty bands give no rows."""
+    if max_group_rows is None:
+        max_group_rows = scored.count()
     labelled = scored.withColumn("band", label_bands(F.col("credit_score"), bands, close_last=False)).filter(
         F.col("band").isNotNull()
     )
-    long = _long(labelled, columns, ids=("band",))
-    out = long.groupBy("band", "feature").agg(*_describe_aggs(F.col("value")))
+    out = describe_long(_long(labelled, columns, ids=("band",)), ["band", "feature"], max_group_rows=max_group_rows)
     return _split_quartiles(out, ["band", "feature"])
 
 
-def band_date_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
+def band_date_profile(scored: DataFrame, columns, bands=PROFILE_BANDS, max_group_rows: int | None = None) -> DataFrame:
     """count, mean, min, exact quartiles and max of timestamp columns per band."""
+    if max_group_rows is None:
+        max_group_rows = scored.count()
     labelled = scored.withColumn("band", label_bands(F.col("credit_score"), bands, close_last=False)).filter(
         F.col("band").isNotNull()
     )
-    long = labelled.select("band", *[F.unix_micros(quote(c)).alias(c) for c in columns]).unpivot(
-        ["band"], list(columns), "feature", "micros"
+    long = labelled.select("band", *[F.unix_micros(quote(c)).cast("double").alias(c) for c in columns]).unpivot(
+        ["band"], list(columns), "feature", "value"
     )
-    m = F.col("micros")
-    q = F.percentile(m, F.array(*[F.lit(x) for x in QUARTILES]))
-    out = long.groupBy("band", "feature").agg(
-        F.count(m).alias("count"), F.avg(m).alias("_mean"), F.min(m).alias("_min"), q.alias("_q"), F.max(m).alias("_max")
+    described = describe_long(long, ["band", "feature"], max_group_rows=max_group_rows)
+    out = described.select(
+        "band", "feature", "count", F.col("mean").alias("_mean"), F.col("min").cast("long").alias("_min"), "_q",
+        F.col("max").cast("long").alias("_max"),
     )
 
     def as_ts(c: Column) -> Column:

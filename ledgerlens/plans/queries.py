@@ -296,7 +296,8 @@ def monthly_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def asset_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.asset_daily_prices(latest_records(spark, base_dir))
+    raw = wallet_txns(spark, base_dir)
+    return activity.asset_daily_prices(dedup.latest_landed_records(raw), max_group_rows=raw.count())
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

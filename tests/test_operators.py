@@ -190,3 +190,32 @@ def test_band_date_profile(spark, sf001):
     scored = Q.scored_features(spark, sf001)
     out = stats.band_date_profile(scored, ["first_transaction_date", "last_transaction_date"]).collect()
     assert out and all(r["min"] <= r["p25"] <= r["p50"] <= r["p75"] <= r["max"] for r in out)
+
+
+def test_selected_quantiles_equal_in_memory_percentile(spark):
+    rnd = random.Random(11)
+    rows = []
+    for g in ("a", "b", "c"):
+        n = {"a": 20_000, "b": 777, "c": 1}[g]
+        for _ in range(n):
+            # many ties (small integers) and a long tail
+            rows.append((g, float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1e6]))))
+    long = spark.createDataFrame(rows, "g string, value double").repartition(7)
+    qs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
+    builtin = {r["g"]: r["_q"] for r in stats.describe_long(long, ["g"], qs, max_group_rows=1).collect()}
+    sel = {r["g"]: r["_q"] for r in stats._selected_quantiles(long, ["g"], qs, "value", accuracy=100).collect()}
+    assert sel.keys() == builtin.keys() == {"a", "b", "c"}
+    for g in ("a", "b", "c"):
+        for x, y in zip(sel[g], builtin[g], strict=True):
+            assert math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (g, sel[g], builtin[g])
+
+
+def test_describe_paths_agree_on_features(spark, sf001):
+    table = Q.wallet_features(spark, sf001)
+    cols = ["transaction_count", "total_volume_usd", "wallet_age_days", "repay_to_borrow_ratio"]
+    in_memory = {r["feature"]: r for r in stats.describe(table, cols, max_group_rows=1).collect()}
+    selected = {r["feature"]: r for r in stats.describe(table, cols, max_group_rows=10**12).collect()}
+    for c in cols:
+        for field in ("count", "mean", "std", "min", "p25", "p50", "p75", "max"):
+            a, b = in_memory[c][field], selected[c][field]
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (c, field, a, b)
