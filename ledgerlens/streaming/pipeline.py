@@ -146,24 +146,41 @@ class FeedPipeline:
 
     def _refresh(self, prior: DataFrame, new: DataFrame, batch_id: int, attempt: str) -> None:
         everything = prior.unionByName(new)
-        touched_ids = new.select("id").distinct()
-        touched = everything.join(touched_ids, "id", "left_semi")
-        latest = latest_per_id(everything)
+        touched = everything.join(new.select("id").distinct(), "id", "left_semi").persist()
+        try:
+            self._refresh_from(everything, touched, new, batch_id, attempt)
+        finally:
+            touched.unpersist()
 
+    def _refresh_from(self, everything: DataFrame, touched: DataFrame, new: DataFrame, batch_id: int, attempt: str) -> None:
         users = touched.filter(F.col("user").isNotNull()).select("user").distinct()
+        days = touched.filter(F.col("timestamp").isNotNull()).select(utc_day("timestamp").alias("day"), "type").distinct()
+        liq_users = touched.filter(_is_alert(touched)).select("user").distinct()
+        liq_ids = touched.filter(_is_alert(touched)).select("id").distinct()
+
+        # Only records that can change a refreshed row take part: every
+        # version of each id that has a version for a touched wallet or on a
+        # touched (day, type).  The per-batch shuffle is bounded by those
+        # records, not by the whole table.
+        dated = everything.withColumn("__day", utc_day("timestamp"))
+        ids_of_users = everything.join(users, "user", "left_semi").select("id")
+        ids_of_days = dated.join(days.withColumnRenamed("day", "__day"), ["__day", "type"], "left_semi").select("id")
+        relevant_ids = ids_of_users.unionByName(ids_of_days).distinct()
+        latest = latest_per_id(everything.join(relevant_ids, "id", "left_semi")).persist()
+        try:
+            self._write_refreshed(latest, new, users, days, liq_users, liq_ids, batch_id, attempt)
+        finally:
+            latest.unpersist()
+
+    def _write_refreshed(self, latest, new, users, days, liq_users, liq_ids, batch_id: int, attempt: str) -> None:
         fresh = wallet_totals(latest.join(users, "user", "left_semi"))
         self.wallets.write(_with_tombstones(fresh, users, ["user"], WALLETS), batch_id, attempt)
 
-        days = touched.filter(F.col("timestamp").isNotNull()).select(utc_day("timestamp").alias("day"), "type").distinct()
         latest_days = latest.filter(F.col("timestamp").isNotNull()).withColumn("__day", utc_day("timestamp"))
-        in_days = latest_days.join(
-            days.withColumnRenamed("day", "__day"), ["__day", "type"], "left_semi"
-        ).drop("__day")
+        in_days = latest_days.join(days.withColumnRenamed("day", "__day"), ["__day", "type"], "left_semi").drop("__day")
         self.daily.write(_with_tombstones(daily_volume(in_days), days, ["day", "type"], DAILY), batch_id, attempt)
 
-        liq_users = touched.filter(_is_alert(touched)).select("user").distinct()
         numbered = liquidation_alerts(latest.join(liq_users, "user", "left_semi"))
-        liq_ids = touched.filter(_is_alert(touched)).select("id").distinct()
         affected_ids = numbered.select("id").unionByName(liq_ids).distinct()
         self.alerts.write(_with_tombstones(numbered, affected_ids, ["id"], ALERTS), batch_id, attempt)
 
