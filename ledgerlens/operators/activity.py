@@ -181,8 +181,25 @@ def asset_daily_prices(records: DataFrame, max_group_rows: int | None = None) ->
     )
 
 
+def first_stored(raw: DataFrame) -> DataFrame:
+    """Each record id once: its latest version, carrying the earliest createdAt of any version.
+
+    One group-by on the id with ``max_by``/``min`` aggregates (combined
+    map-side), so repeated copies of an id never gather in one task.
+    """
+    cols = [c for c in raw.columns if c != "createdAt"]
+    packed = F.struct(*[F.col(c) for c in cols])
+    return raw.groupBy("_id").agg(
+        F.max_by(packed, "updatedAt").alias("__row"), F.min("createdAt").alias("createdAt")
+    ).select(*[F.col("__row").getField(c).alias(c) for c in cols], "createdAt")
+
+
 def late_arrivals(records: DataFrame) -> DataFrame:
-    """Per UTC event day: records, records stored over a day late, worst lag."""
+    """Per UTC event day: records, records stored over a day late, worst lag.
+
+    ``records`` has one row per id with its earliest createdAt
+    (:func:`first_stored`).
+    """
     b = _base(records).filter(F.col("ts").isNotNull())
     lag_us = F.unix_micros("created_at") - F.unix_micros("ts")
     return b.groupBy(utc_day("ts").alias("day")).agg(

@@ -301,11 +301,11 @@ def asset_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.late_arrivals(latest_records(spark, base_dir))
+    return activity.late_arrivals(activity.first_stored(wallet_txns(spark, base_dir)))
 
 
 def ingestion_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return activity.ingestion_lag_quantiles(latest_records(spark, base_dir))
+    return activity.ingestion_lag_quantiles(activity.first_stored(wallet_txns(spark, base_dir)))
 
 
 def approx_distinct_wallets_daily(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -246,7 +246,7 @@ ACTION_COUNTS = """SELECT row_number() OVER (ORDER BY count(*) DESC, action)::IN
   count(*)::BIGINT AS transactions
 FROM wallet_txns WHERE action IS NOT NULL GROUP BY action"""
 PREVIEW = f"""SELECT _id, userWallet, action, "timestamp", {_utc.format('updatedAt')} AS updatedAt
-FROM wallet_txns ORDER BY _id, updatedAt LIMIT 5"""
+FROM wallet_txns ORDER BY _id NULLS FIRST, updatedAt NULLS FIRST LIMIT 5"""
 
 _spark_types = {
     "_id": "string", "userWallet": "string", "network": "string", "protocol": "string", "txHash": "string",
@@ -332,11 +332,13 @@ SELECT symbol, ts::DATE AS day, count(*)::BIGINT AS observations, min(price) AS
        median(price) AS median_price, max(price) AS max_price
 FROM d WHERE symbol IS NOT NULL AND ts IS NOT NULL AND NOT isnan(price) AND NOT isinf(price) AND price > 0
 GROUP BY 1, 2"""
-LATE_ARRIVALS = f"""WITH {DEDUP.strip()}
+LATE_ARRIVALS = f"""WITH {DEDUP.strip()},
+first_created AS (SELECT _id AS id, min(createdAt AT TIME ZONE 'UTC') AS first_created_at FROM wallet_txns GROUP BY _id),
+d2 AS (SELECT d.* REPLACE (first_created_at AS created_at) FROM d JOIN first_created USING (id))
 SELECT ts::DATE AS day, count(*)::BIGINT AS records,
        count(*) FILTER (WHERE epoch_us(created_at) - epoch_us(ts) > 86400000000)::BIGINT AS late_records,
        max(floor((epoch_us(created_at) - epoch_us(ts)) / 1000000.0))::BIGINT AS max_lag_seconds
-FROM d WHERE ts IS NOT NULL GROUP BY 1"""
+FROM d2 WHERE ts IS NOT NULL GROUP BY 1"""
 MALFORMED_AMOUNTS = """
 WITH v AS (
   SELECT 'amount' AS field, actionData['amount'] AS raw_value FROM wallet_txns

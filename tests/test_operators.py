@@ -110,7 +110,9 @@ def test_approx_band_profile_exact_parts_match_exact_profile(spark, sf001):
 
 
 def test_ingestion_lag_quantiles_within_rank_error(spark, sf001):
-    records = dedup.latest_landed_records(wallet_txns(spark, sf001)).filter(F.col("timestamp").isNotNull())
+    from ledgerlens.operators.activity import first_stored
+
+    records = first_stored(wallet_txns(spark, sf001)).filter(F.col("timestamp").isNotNull())
     lags = defaultdict(list)
     for r in records.select(F.coalesce(F.col("actionData.type"), F.lit("nan")).alias("type"),
                             ((F.unix_micros("createdAt") - F.col("timestamp") * 1_000_000) / 1_000_000.0).alias("lag")).collect():
