@@ -17,6 +17,7 @@ from ledgerlens.functions.times import from_epoch_seconds, seconds_between, utc_
 from ledgerlens.operators import stats
 from ledgerlens.operators.joins import broadcast_if_small
 from ledgerlens.operators.sequences import next_at_or_after
+from ledgerlens.session import reuse
 
 POSITION_TYPES = ("Deposit", "RedeemUnderlying", "Borrow", "Repay")
 
@@ -139,22 +140,31 @@ def liquidation_daily(records: DataFrame, reserves: DataFrame) -> DataFrame:
 
 def borrow_repay_latency(records: DataFrame) -> DataFrame:
     """For each borrow, the first repay of the same wallet and reserve at or after it."""
-    b = _base(records)
     keyed = F.col("user").isNotNull() & F.col("ts").isNotNull() & F.col("pool_id").isNotNull()
-    borrows = b.filter((F.col("raw_type") == "Borrow") & keyed).select(
-        "id", "user", "pool_id", F.col("ts").alias("borrow_ts")
+    # The look-up reads borrows and repays in several branches: keep the
+    # narrow rows once instead of deduplicating the records per branch.
+    b = reuse(
+        _base(records)
+        .filter(keyed & F.col("raw_type").isin("Borrow", "Repay"))
+        .select("id", "user", "pool_id", "ts", "raw_type")
     )
-    repays = b.filter((F.col("raw_type") == "Repay") & keyed).select("user", "pool_id", F.col("ts").alias("repay_ts"))
+    borrows = b.filter(F.col("raw_type") == "Borrow").select("id", "user", "pool_id", F.col("ts").alias("borrow_ts"))
+    repays = b.filter(F.col("raw_type") == "Repay").select("user", "pool_id", F.col("ts").alias("repay_ts"))
     out = next_at_or_after(borrows, repays, ["user", "pool_id"], "borrow_ts", "repay_ts", "repay_ts")
     return out.withColumn("latency_seconds", F.floor(seconds_between("borrow_ts", "repay_ts")).cast("long"))
 
 
 def monthly_cohorts(records: DataFrame) -> DataFrame:
-    """Wallets per first-activity month, counted in each month they are active."""
+    """Wallets per first-activity month, counted in each month they are active.
+
+    One group-by per wallet collects its set of active months (at most the
+    months in the data's time span, combined map-side, so a very active
+    wallet stays small); the cohort is the set's minimum.
+    """
     b = _base(records).filter(F.col("user").isNotNull() & F.col("ts").isNotNull())
-    active = b.select("user", utc_month("ts").alias("activity_month")).distinct()
-    cohort = active.groupBy("user").agg(F.min("activity_month").alias("cohort_month"))
-    return active.join(cohort, "user").groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("wallets"))
+    months = b.groupBy("user").agg(F.collect_set(utc_month("ts")).alias("months"))
+    pairs = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("activity_month"))
+    return pairs.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("wallets"))
 
 
 def asset_daily_prices(records: DataFrame, max_group_rows: int | None = None) -> DataFrame:
