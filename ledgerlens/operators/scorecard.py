@@ -178,7 +178,9 @@ def fit_presence_and_inputs(activity: DataFrame, types) -> tuple[dict[str, bool]
     ``activity`` is the per-wallet aggregate including the NULL-wallet
     group.  Presence is judged over every group; minima and maxima only
     over real wallets, from the inputs as they are when every term applies.
-    The caller zeroes the statistics of terms that turn out not to apply.
+    Statistics of an input the data turns off (the repay ratio without
+    both of its types) are those of an all-zero column; the optional terms
+    are zeroed by :func:`score_features`.
     """
     from ledgerlens.operators.features import finish_features
 
@@ -197,6 +199,9 @@ def fit_presence_and_inputs(activity: DataFrame, types) -> tuple[dict[str, bool]
     ).agg(*presence, *bounds).first()
     present = {name: bool(row[f"has_{name}"]) for name in types}
     stats = {c: (row[f"lo_{c}"], row[f"hi_{c}"]) for c in SCORING_INPUTS}
+    if not (present.get("Repay") and present.get("Borrow")):
+        # the feature table then holds 0 for every wallet
+        stats["repay_to_borrow_ratio"] = (0.0, 0.0)
     return present, stats
 
 

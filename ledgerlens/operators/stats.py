@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlens.config import HISTOGRAM_BINS, HISTOGRAM_WIDTH, PROFILE_BANDS, RISK_BANDS_3, RISK_BANDS_4, SCORE_MAX
+from ledgerlens.config import HISTOGRAM_BINS, HISTOGRAM_WIDTH, PROFILE_BANDS, RISK_BANDS_3, RISK_BANDS_4
 from ledgerlens.operators.normalize import quote
 
 QUARTILES = (0.25, 0.5, 0.75)

@@ -190,3 +190,17 @@ def test_contributions_add_up_to_raw_score(spark, sf001):
     terms = list(sc.SCORING_INPUTS)
     for r in Q.score_contributions(spark, sf001).collect():
         assert math.isclose(sum(r[t] for t in terms), r["raw_score"], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_ratio_without_borrow_scales_to_zero_when_every_wallet_repays(spark):
+    rows = [
+        txn("0x1", 1, "Repay", "50", "1"), txn("0x1", 86400 * 2, "Deposit", "5", "1"),
+        txn("0x2", 1, "Repay", "70", "1"), txn("0x3", 1, "Repay", "20", "1"),
+    ]
+    wf, scored = scoring_run(scoring_input(frame(spark, rows)))
+    assert wf.present["Borrow"] is False
+    assert {r["repay_to_borrow_ratio"] for r in scored.scaled.collect()} == {0.0}
+    fitted = sc.score_features(wf.table, wf.present_types)
+    assert {r["user"]: r["credit_score"] for r in fitted.scores.collect()} == {
+        r["user"]: r["credit_score"] for r in scored.scores.collect()
+    }
