@@ -19,15 +19,36 @@ def distinct_count(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.count_distinct(quote(column)).alias("wallets"))
 
 
+def number_rows(df: DataFrame, order, name: str = "position") -> DataFrame:
+    """Add consecutive 1-based positions in a global order, without one big partition.
+
+    The rows are range-partitioned by the sort, each partition's row count
+    is taken (one small row per partition), a running sum over those counts
+    gives every partition its offset, and a row's position is its
+    partition's offset plus its place inside the partition.
+    """
+    ordered = df.orderBy(*order).withColumns(
+        {"__part": F.spark_partition_id(), "__seq": F.monotonically_increasing_id()}
+    )
+    sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"), F.min("__seq").alias("__first"))
+    offsets = sizes.withColumn(
+        "__offset", F.coalesce(F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ).select("__part", "__offset", "__first")
+    numbered = ordered.join(F.broadcast(offsets), "__part")
+    position = (F.col("__offset") + F.col("__seq") - F.col("__first") + 1).cast("long")
+    return numbered.withColumn(name, position).drop("__part", "__seq", "__offset", "__first")
+
+
 def value_counts(df: DataFrame, column: str, count_name: str = "transactions") -> DataFrame:
     """Frequency table, most frequent first (ties by value); NULLs left out.
 
-    The group-by shrinks the data to one row per distinct value before the
-    numbering, so the ordering step only sees the (small) distinct set.
+    The group-by shrinks the data to one row per distinct value (combined
+    map-side); the numbering is distributed (:func:`number_rows`), so a
+    column with many distinct values never lands in one partition.
     """
     counts = df.filter(F.col(quote(column)).isNotNull()).groupBy(quote(column)).agg(F.count(F.lit(1)).alias(count_name))
-    order = Window.orderBy(F.desc(count_name), F.asc(quote(column)))
-    return counts.select(F.row_number().over(order).cast("int").alias("position"), quote(column), count_name)
+    numbered = number_rows(counts, [F.desc(count_name), F.asc(quote(column))])
+    return numbered.select(F.col("position").cast("int").alias("position"), quote(column), count_name).orderBy("position")
 
 
 def table_profile(df: DataFrame) -> DataFrame:

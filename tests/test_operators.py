@@ -221,3 +221,18 @@ def test_describe_paths_agree_on_features(spark, sf001):
         for field in ("count", "mean", "std", "min", "p25", "p50", "p75", "max"):
             a, b = in_memory[c][field], selected[c][field]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (c, field, a, b)
+
+
+def test_number_rows_is_consecutive_in_order(spark):
+    from ledgerlens.operators.explore import number_rows, value_counts
+
+    rnd = random.Random(5)
+    rows = [(f"v{rnd.randrange(3000):05d}", rnd.randrange(40)) for _ in range(5000)]
+    df = spark.createDataFrame(rows, "v string, n int").repartition(9)
+    got = number_rows(df, [F.desc("n"), F.asc("v")]).select("position", "n", "v").collect()
+    positions = sorted(r["position"] for r in got)
+    assert positions == list(range(1, len(rows) + 1))
+    by_pos = [(r["n"], r["v"]) for r in sorted(got, key=lambda r: r["position"])]
+    assert by_pos == sorted(((n, v) for v, n in rows), key=lambda x: (-x[0], x[1]))
+    counts = value_counts(df, "v", "rows").collect()
+    assert [r["position"] for r in counts] == list(range(1, len(counts) + 1))
