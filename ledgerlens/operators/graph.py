@@ -39,8 +39,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "v").filter(F.col("label") != F.col("old")).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+    raise RuntimeError(f"labels still changing after {max_rounds} rounds; raise max_rounds")
 
 
 def component_sizes(components: DataFrame) -> DataFrame:
