@@ -46,13 +46,14 @@ def report_tables(scored_features: DataFrame) -> dict[str, DataFrame]:
     """The analysis report as tables, all from the scored feature table."""
     scores = scored_features.select("user", "credit_score")
     numeric = [c for c in scored_features.columns if c not in ("user", *DATE_COLUMNS)]
+    wallets = scored_features.count()
     return {
         "overview": stats.score_overview(scores),
         "histogram": stats.score_histogram(scores),
         "risk_bands_3": stats.risk_bands_3(scores),
         "risk_bands_4": stats.risk_bands_4(scores),
-        "band_profile": stats.band_profile(scored_features, numeric),
-        "band_date_profile": stats.band_date_profile(scored_features, DATE_COLUMNS),
+        "band_profile": stats.band_profile(scored_features, numeric, max_group_rows=wallets),
+        "band_date_profile": stats.band_date_profile(scored_features, DATE_COLUMNS, max_group_rows=wallets),
     }
 
 
@@ -71,7 +72,8 @@ def score_and_report(
     wf = feat.build_wallet_features(txns, types, fit_scorecard=True)
     on_step("features")
     scored = sc.score_features(wf.table, wf.present_types, wf.input_stats)
-    scores = reuse(scored.scores)
+    # a narrow projection of the materialised per-wallet table: cheap to recompute
+    scores = scored.scores
     on_step("scores")
     out = VersionedOutput(spark, output_root)
     run = out.start_run()

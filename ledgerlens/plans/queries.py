@@ -344,9 +344,10 @@ def band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     both tables are written, and the numeric one is returned.
     """
     scored = scored_features(spark, base_dir)
+    wallets = scored.count()
     tables = {
-        "band_profile": stats.band_profile(scored, profile_columns(scored)),
-        "band_date_profile": stats.band_date_profile(scored, jobs.DATE_COLUMNS),
+        "band_profile": stats.band_profile(scored, profile_columns(scored), max_group_rows=wallets),
+        "band_date_profile": stats.band_date_profile(scored, jobs.DATE_COLUMNS, max_group_rows=wallets),
     }
     return jobs.write_tables(spark, tables, job_output(spark, "band_profile")).read_parquet("band_profile")
 
