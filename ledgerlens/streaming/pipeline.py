@@ -230,7 +230,13 @@ class FeedPipeline:
 
 
 def feed_source(table_path: str) -> tuple[str, str]:
-    """(folder, file pattern) for streaming a table stored as one file or a folder."""
-    if os.path.isdir(table_path):
+    """(folder, file pattern) for streaming a table stored as one file or a folder.
+
+    A streaming file source reads folders.  A table on a cluster file
+    system (a URI) is taken to be a folder of Parquet files; a local path
+    may also be a single Parquet file, streamed from its folder with a
+    file-name filter.
+    """
+    if "://" in table_path or os.path.isdir(table_path):
         return table_path, "*.parquet"
     return os.path.dirname(table_path), os.path.basename(table_path)

@@ -138,3 +138,4 @@ def test_daily_volume_and_alerts_match(spark, sf0001, streamed):
 
 def test_feed_source_of_single_file():
     assert feed_source("/data/sf/txn_feed.parquet") == ("/data/sf", "txn_feed.parquet")
+    assert feed_source("hdfs://cluster/lending/txn_feed.parquet") == ("hdfs://cluster/lending/txn_feed.parquet", "*.parquet")
