@@ -607,3 +607,33 @@ REFERENCE_SQL.update(
         "liquidator_components": LIQUIDATOR_COMPONENTS,
     }
 )
+
+
+# Scoring a feature table without wallet_age_days and without any
+# liquidation column: age counts as 0, there is no liquidation term, and
+# the deposit term applies because Deposit_total_usd is present.
+SCORES_MISSING_FEATURES = (
+    f"WITH {TX.strip()},{PRESENCE},{FEATURES},"
+    + """
+clean AS (
+  SELECT "user",
+    0.0 AS "wallet_age_days",
+    """ + finite('transaction_count') + """ AS "transaction_count",
+    """ + log1p(finite('total_volume_usd')) + """ AS "log_total_volume_usd",
+    """ + finite('repay_to_borrow_ratio') + """ AS "repay_to_borrow_ratio",
+    0.0 AS "LiquidationCall",
+    """ + log1p(finite('"Deposit_total_usd"')) + """ AS "log_deposit_total_usd"
+  FROM wf),"""
+    + SCORING.split("),", 1)[1]
+    + '\nSELECT "user", credit_score FROM scores'
+)
+
+REFERENCE_SQL.update(
+    {
+        "scores_missing_features": SCORES_MISSING_FEATURES,
+        "wallet_credit_scoring": CREDIT_SCORES,
+        "scores_csv_roundtrip": CREDIT_SCORES,
+        "score_analysis_report": SCORE_OVERVIEW,
+        "report_roundtrip": RISK_BANDS_3,
+    }
+)
