@@ -100,11 +100,19 @@ def credit_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def scorecard_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """The scorecard features and weights that apply, given the types that occur.
 
-    Type presence is one aggregate over the data; the weights themselves are
-    the scorecard's constants.
+    Type presence is one aggregate over the payload type column (the only
+    column read); the weights themselves are the scorecard's constants.
     """
-    wf = landed_features(spark, base_dir)
-    terms = sc.scorecard_terms(wf.table.columns, wf.present_types)
+    kind = F.col("actionData.type")
+    row = wallet_txns(spark, base_dir).agg(
+        *[F.max(F.coalesce(kind == t, F.lit(False))).alias(t) for t in TRANSACTION_TYPES]
+    ).first()
+    present = {t for t in TRANSACTION_TYPES if row[t]}
+    columns = [
+        "user", *feat.TOTAL_COLUMNS, *TRANSACTION_TYPES, *[feat.usd_column(t) for t in TRANSACTION_TYPES],
+        "repay_to_borrow_ratio", "redeem_to_deposit_ratio",
+    ]
+    terms = sc.scorecard_terms(columns, present)
     rows = [(i + 1, name, float(w)) for i, (name, w) in enumerate(sc.active_weights(terms))]
     return spark.createDataFrame(rows, "position int, feature string, weight double")
 
