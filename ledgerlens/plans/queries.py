@@ -64,19 +64,29 @@ def landed_scoring(spark: SparkSession, base_dir: str) -> tuple[feat.WalletFeatu
 # ---------------------------------------------------------------- features
 
 
+def landed_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-wallet columns that do not depend on which types occur.
+
+    One scan and one shuffle, nothing materialised: totals, counts and sums
+    are read once, and the presence-gated ratios are never selected.
+    """
+    activity = feat.wallet_activity(scoring_input(wallet_txns(spark, base_dir)))
+    return feat.finish_features(activity, None)
+
+
 def wallet_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wallet: transaction count, first/last time, USD volume, age in days."""
-    return feat.wallet_totals(landed_features(spark, base_dir).table)
+    return feat.wallet_totals(landed_activity(spark, base_dir))
 
 
 def type_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wallet: one count column per transaction type, zero-filled."""
-    return feat.type_counts(landed_features(spark, base_dir).table)
+    return feat.type_counts(landed_activity(spark, base_dir))
 
 
 def type_volumes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per wallet: one USD-sum column per transaction type, zero-filled."""
-    return feat.type_volumes(landed_features(spark, base_dir).table)
+    return feat.type_volumes(landed_activity(spark, base_dir))
 
 
 def wallet_features(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -326,7 +336,7 @@ def malformed_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def top_wallets_by_volume(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` wallets with the largest total USD volume (ties by wallet)."""
-    totals = feat.wallet_totals(landed_features(spark, base_dir).table)
+    totals = feat.wallet_totals(landed_activity(spark, base_dir))
     order = [F.desc("total_volume_usd"), F.asc("user")]
     return activity.top_by(totals, k, order, ["user", "total_volume_usd", "transaction_count"])
 
@@ -370,7 +380,7 @@ def approx_band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quartiles and tail percentiles of money and activity features."""
-    table = landed_features(spark, base_dir).table
+    table = landed_activity(spark, base_dir)
     return stats.approx_quantiles(table, ("transaction_count",) + MONEY_COLUMNS, (0.25, 0.5, 0.75, 0.9, 0.99))
 
 
