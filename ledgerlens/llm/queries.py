@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import boilerplate, mixing, sharding
+from ledgerlens.llm import boilerplate, mixing, sharding, tokenization
 from ledgerlens.sources.tables import read_table
 
 
@@ -21,3 +21,8 @@ def site_line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def kd_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's shard and place in it, for 40 shards of near-equal bytes."""
     return sharding.shard_documents(read_table(spark, base_dir, "documents"))
+
+
+def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its token ids and of the text they decode to."""
+    return tokenization.token_digests(read_table(spark, base_dir, "documents"))
