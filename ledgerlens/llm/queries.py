@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import boilerplate, mixing, sharding, tokenization
+from ledgerlens.llm import boilerplate, language, mixing, sharding, tokenization, toxicity
 from ledgerlens.sources.tables import read_table
 
 
@@ -26,3 +26,13 @@ def kd_shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's token count, with digests of its token ids and of the text they decode to."""
     return tokenization.token_digests(read_table(spark, base_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from the labelled ones."""
+    return toxicity.score_toxicity(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document, learned from those whose language is known."""
+    return language.identify_languages(read_table(spark, base_dir, "documents"))
