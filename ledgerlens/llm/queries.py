@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import boilerplate, language, mixing, sharding, tokenization, toxicity
+from ledgerlens.llm import boilerplate, language, mixing, near_duplicates, sharding, tokenization, toxicity
 from ledgerlens.sources.tables import read_table
 
 
@@ -36,3 +36,8 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learned from those whose language is known."""
     return language.identify_languages(read_table(spark, base_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
