@@ -4,7 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.llm import boilerplate, language, mixing, near_duplicates, sharding, tokenization, toxicity
+from ledgerlens.llm import (
+    boilerplate,
+    language,
+    mixing,
+    near_duplicates,
+    near_vectors,
+    sharding,
+    tokenization,
+    top_matches,
+    toxicity,
+)
 from ledgerlens.sources.tables import read_table
 
 
@@ -41,3 +51,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
     return near_duplicates.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def top_vector_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return top_matches.top_matches(read_table(spark, base_dir, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates, its group, and whether it is the one to keep."""
+    return near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
