@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.words import PRIME, mix
+from ledgerlens.llm.words import words as hashed_words
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.session import reuse
 
@@ -31,53 +33,20 @@ BASE = 1.001
 MARGIN = 0.15
 ELEMENTS_AT_ONCE = 4096
 
-PRIME = 0x9E3779B97F4A7C15
-UNDO = pow(PRIME, -1, 1 << 64)
-SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint64)
-
-
-def mix(x: np.ndarray) -> np.ndarray:
-    """Spread 64-bit numbers evenly."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
 _random = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64) * np.uint64(PRIME)).astype(np.uint32)
 FLIPS, FACTORS = _random[:REGISTERS], _random[REGISTERS:] | np.uint32(1)
 
 
-class _Powers:
-    """Powers of the text hash's factor and of its inverse, as far as the longest text needs."""
-
-    up = np.ones(1, np.uint64)
-    down = np.ones(1, np.uint64)
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
-            size = max(n, 1 << 16)
-            cls.up = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, PRIME, np.uint64)])
-            cls.down = np.multiply.accumulate(np.r_[np.uint64(1), np.full(size, UNDO, np.uint64)])
-        return cls.up, cls.down
-
-
-def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Sorted hashes of the text's distinct runs of ``words`` words, A-Z lower-cased.
+def shingles(text: str | None, length: int = WORDS) -> np.ndarray:
+    """Sorted hashes of the text's distinct runs of ``length`` words, A-Z lower-cased.
 
     A text with fewer words is one run; one without any has none.
     """
-    raw = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    edge = np.diff(np.r_[True, SPACE[raw], True].astype(np.int8))
-    starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    up, down = _Powers.upto(len(raw))
-    total = np.r_[np.uint64(0), np.cumsum((LOWER[raw] + np.uint64(1)) * up[: len(raw)], dtype=np.uint64)]
-    word = mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
-    run = np.zeros(max(1, len(word) - words + 1), np.uint64)
-    for i in range(min(words, len(word))):
+    word = hashed_words(text)[0]
+    if not len(word):
+        return word
+    run = np.zeros(max(1, len(word) - length + 1), np.uint64)
+    for i in range(min(length, len(word))):
         run = mix(run + word[i : i + len(run)] + np.uint64(i + 1))
     return np.unique(run)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerlens.llm import (
     boilerplate,
     language,
+    language_model,
     mixing,
     near_duplicates,
     near_vectors,
@@ -61,3 +62,8 @@ def top_vector_matches(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every vector's number of near duplicates, its group, and whether it is the one to keep."""
     return near_vectors.near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's probability under word frequencies and under a hidden Markov model."""
+    return language_model.score_texts(read_table(spark, base_dir, "documents"))
