@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.words import PRIME, mix
@@ -32,6 +32,8 @@ BAND = 4
 BASE = 1.001
 MARGIN = 0.15
 ELEMENTS_AT_ONCE = 4096
+# What tells rows apart where several share a doc_id.
+ROW = ("doc_id", "text")
 
 _random = mix(np.arange(1, 2 * REGISTERS + 1, dtype=np.uint64) * np.uint64(PRIME)).astype(np.uint32)
 FLIPS, FACTORS = _random[:REGISTERS], _random[REGISTERS:] | np.uint32(1)
@@ -74,7 +76,7 @@ def likely_similarity(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.nda
 
 
 def _sketches(documents: DataFrame) -> DataFrame:
-    """(doc_id, n, node, registers, bands): ``node`` stands for the set, null for an empty one."""
+    """(doc_id, row, n, node, registers, bands): ``node`` stands for the set, null for an empty one."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -93,10 +95,10 @@ def _sketches(documents: DataFrame) -> DataFrame:
                 rows.append((len(found), int(node), own.tobytes(), key.astype(np.int64)))
             out = pd.DataFrame(rows, columns=["n", "node", "registers", "bands"])
             out["node"] = pd.array([r[1] for r in rows], dtype="Int64")
-            yield out.assign(doc_id=batch["doc_id"].astype("Int64"))
+            yield out.assign(doc_id=batch["doc_id"].astype("Int64"), row=batch["row"])
 
-    kinds = "n long, node long, registers binary, bands array<long>, doc_id long"
-    return documents.select("doc_id", "text").mapInPandas(sketch, kinds)
+    kinds = "n long, node long, registers binary, bands array<long>, doc_id long, row long"
+    return documents.select("doc_id", "text", F.xxhash64(*ROW).alias("row")).mapInPandas(sketch, kinds)
 
 
 def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -132,14 +134,14 @@ def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
-def near_duplicates(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
-    """(doc_id, n_shingles, component_id, kept) for documents (doc_id, text).
+def grouped_documents(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+    """(doc_id, row, n_shingles, component_id, group, kept) for documents (doc_id, text).
 
     Documents with 100 * intersection >= ``percent`` * union are linked; a chain of
     links makes a component, named by its smallest doc_id, and that document is
     kept.  Empty and null texts are linked with nothing.  Every row is returned;
     repeated rows are exact copies of each other.  A null doc_id names a component
-    only where no other does.
+    only where no other does.  ``group`` tells components apart even if doc_ids repeat.
     """
     sketched = reuse(_sketches(documents))
     nodes = sketched.filter(F.col("node").isNotNull() & F.col("doc_id").isNotNull())
@@ -174,7 +176,25 @@ def near_duplicates(documents: DataFrame, percent: int = SIMILARITY) -> DataFram
     named = first.join(groups.withColumnRenamed("vertex", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
     named = reuse(named)
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    names = named.select("node", "component").join(smallest, "component").select("node", "component_id")
-    return sketched.select("doc_id", "n", "node").join(names, "node", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+    names = named.select("node", "component").join(smallest, "component").select("node", "component", "component_id")
+    return sketched.select("doc_id", "row", "n", "node").join(names, "node", "left").select(
+        "doc_id", "row", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("component", "row").alias("group"),
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def near_duplicates(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+    """(doc_id, n_shingles, component_id, kept): see ``grouped_documents``."""
+    return grouped_documents(documents, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(documents: DataFrame, percent: int = SIMILARITY) -> DataFrame:
+    """One document of each group, with its own columns; documents without near copies all stay.
+
+    Rows alike in doc_id and text are copies of each other too, so one of them stays.
+    """
+    grouped = grouped_documents(documents, percent).filter("kept")
+    chosen = grouped.groupBy("group").agg(F.min("row").alias("_row")).select("_row").distinct()
+    one = Window.partitionBy("_row").orderBy("_row")
+    joined = documents.withColumn("_row", F.xxhash64(*ROW)).join(chosen, "_row").withColumn("_n", F.row_number().over(one))
+    return joined.filter("_n = 1").select(*[F.col(f"`{c}`") for c in documents.columns])
