@@ -10,11 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import boilerplate, mixing, tokenization
+from ledgerlens.llm import boilerplate, mixing, near_duplicates, tokenization, toxicity
 from ledgerlens.session import reuse
 from ledgerlens.sources.tables import read_table
 
 
+def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Take out the documents that the labelled examples show to be toxic."""
+    index = toxicity.fit_toxicity(docs, read_table(spark, base_dir, "labels"))
+    return docs.filter(toxicity.toxicity(index, docs, F.col("text")) < toxicity.THRESHOLD)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take out the lines that a source repeats in many documents; documents with nothing left leave."""
     cleaned = boilerplate.drop_repeated_lines(docs, F.col("source"), F.col("text"))
@@ -28,6 +34,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) ->
     )
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+    """Keep one document of each group of near copies."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Each document as often as the target mix of sources takes it."""
     return mixing.mixed_documents(docs)
@@ -36,11 +47,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """doc_id, the document's token ids, their number and digests of both directions."""
     encoded = tokenization.encode_documents(docs)
-    return encoded.select("doc_id", F.col("_n_tokens").alias("n_tokens"), F.split("_ids", ",").cast("array<int>").alias("ids"))
+    ids = F.when(F.col("_ids") != "", F.split("_ids", ",").cast("array<int>")).otherwise(F.array().cast("array<int>"))
+    return encoded.select(
+        "doc_id", F.col("_n_tokens").alias("n_tokens"), ids.alias("ids"),
+        F.sha2("_ids", 256).alias("ids_sha256"), F.sha2("_decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
+    ("toxicity", drop_toxic),
     ("line dedup", drop_repeated_lines),
+    ("near duplicates", drop_near_duplicates),
     ("mixing", mix_sources),
     ("encoding", encode),
 ]
