@@ -8,7 +8,8 @@ are compared on their full sets.
 
 A group of copies never turns into all its pairs.  Equal sets count once.  In
 each band's bucket, every set is first compared with one leader.  Only sets that
-this leaves apart from the leader's component meet the rest of the bucket.
+this leaves apart from the leader's component look further: first among those
+whose registers agree most, then among all that could be similar enough.
 """
 
 from __future__ import annotations
@@ -30,7 +31,11 @@ SIMILARITY = 75
 REGISTERS = 128
 BAND = 4
 BASE = 1.001
-MARGIN = 0.15
+MARGIN = 0.125
+SEARCH_MARGIN = 0.08
+CLOSEST = 3
+NODES_PER_PART = 4096
+ROWS_AT_ONCE = 32
 ELEMENTS_AT_ONCE = 4096
 # What tells rows apart where several share a doc_id.
 ROW = ("doc_id", "text")
@@ -53,6 +58,11 @@ def shingles(text: str | None, length: int = WORDS) -> np.ndarray:
     return np.unique(run)
 
 
+def name_of(elements: np.ndarray) -> int:
+    """A number that stands for the whole set."""
+    return int(mix(elements + np.uint64(len(elements))).sum(dtype=np.uint64).astype(np.int64))
+
+
 def registers(elements: np.ndarray) -> np.ndarray:
     """The SetSketch registers of a set that isn't empty; those of a union are the larger of two."""
     low = (elements & np.uint64(0xFFFFFFFF)).astype(np.uint32)[:, None]
@@ -91,8 +101,7 @@ def _sketches(documents: DataFrame) -> DataFrame:
                 key = np.arange(len(bands), dtype=np.uint64)
                 for i in range(BAND):
                     key = mix(key + bands[:, i] + np.uint64(PRIME))
-                node = mix(found + np.uint64(len(found))).sum(dtype=np.uint64).astype(np.int64)
-                rows.append((len(found), int(node), own.tobytes(), key.astype(np.int64)))
+                rows.append((len(found), name_of(found), own.tobytes(), key.astype(np.int64)))
             out = pd.DataFrame(rows, columns=["n", "node", "registers", "bands"])
             out["node"] = pd.array([r[1] for r in rows], dtype="Int64")
             yield out.assign(doc_id=batch["doc_id"].astype("Int64"), row=batch["row"])
@@ -104,13 +113,15 @@ def _sketches(documents: DataFrame) -> DataFrame:
 def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     """(node, elements) for the wanted (doc_id, node)."""
 
-    @F.pandas_udf("array<long>")
-    def elements(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t).astype(np.int64) for t in texts])
+    def elements(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [shingles(t) for t in batch["text"]]
+            own = np.array([name_of(f) for f in found]) == batch["node"].to_numpy()
+            # Rows may share a doc_id; only the text with this very set counts.
+            yield pd.DataFrame({"node": batch["node"], "elements": [f.astype(np.int64) for f in found]})[own]
 
-    # Rows may share a doc_id; equal texts give equal sets, so the hash of the text keeps them apart.
-    rows = documents.select("doc_id", "text").join(wanted, "doc_id")
-    return rows.select("node", "n", elements("text").alias("elements")).filter(F.size("elements") == F.col("n")).drop("n").dropDuplicates(["node"])
+    rows = documents.select("doc_id", "text").join(wanted, "doc_id").select("node", "text")
+    return rows.mapInPandas(elements, "node long, elements array<long>").dropDuplicates(["node"])
 
 
 def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -130,6 +141,57 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
     return both.filter(100 * shared >= percent * joint).select("a", "b")
 
 
+def _closest(members: DataFrame, groups: DataFrame, sketches: DataFrame, most: int | None, least: float) -> DataFrame:
+    """Pairs of nodes that share a bucket but not a component, by how many registers agree.
+
+    Only nodes outside their leader's component look for partners.  ``most``: just
+    that many of the closest for each node and part of a bucket; None: everyone with
+    at least the share ``least`` of registers in common, once for all bands.
+    """
+    group = lambda name, out: groups.select(F.col("vertex").alias(name), F.col("component").alias(out))
+    placed = (
+        members.join(group("node", "_group"), "node", "left")
+        .join(group("leader", "_led"), "leader", "left")
+        .select("node", "bucket", "band", "parts", F.coalesce("_group", "node").alias("group"), F.coalesce("_led", "leader").alias("led"))
+        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    )
+    apart = reuse(placed.filter(F.col("group") != F.col("led")))
+    others = placed.join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    own = sketches.select("node", "registers")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
+    left = apart.join(own, "node").select("bucket", "band", "node", "group", "registers", F.col("part").alias("x"), every.alias("y"))
+    right = others.join(own, "node").select("bucket", "node", "group", "registers", F.col("part").alias("y"), every.alias("x"))
+
+    def search(one: pd.DataFrame, all_: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((2, 0), np.int64)]
+        if len(one) and len(all_):
+            ours, theirs = (np.frombuffer(b"".join(f["registers"]), np.uint16).reshape(-1, REGISTERS) for f in (one, all_))
+            (node, group), (other, their) = ((f["node"].to_numpy(), f["group"].to_numpy()) for f in (one, all_))
+            band = int(one["band"].iloc[0])
+            for i in range(0, len(one), ROWS_AT_ONCE):
+                equal = ours[i : i + ROWS_AT_ONCE, None, :] == theirs[None]
+                agree = equal.sum(2)
+                agree[group[i : i + ROWS_AT_ONCE, None] == their[None]] = 0
+                near = agree >= least * REGISTERS
+                if most is None:
+                    # A pair can share several buckets; the first band they share reports it.
+                    x, y = np.nonzero(near)
+                    first = equal[x, y].reshape(len(x), REGISTERS // BAND, BAND).all(2).argmax(1) == band
+                    x, y = x[first], y[first]
+                else:
+                    best = np.argsort(-agree, axis=1, kind="stable")[:, :most]
+                    x, k = np.nonzero(np.take_along_axis(near, best, 1))
+                    y = best[x, k]
+                found.append(np.stack([node[i + x], other[y]]))
+        pairs = np.sort(np.concatenate(found, axis=1), axis=0)
+        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+
+    # Both sides come from the same tables; new columns keep them apart.
+    right = right.toDF(*right.columns)
+    keys = ("bucket", "x", "y")
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "a long, b long").distinct()
+
+
 def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -148,29 +210,22 @@ def grouped_documents(documents: DataFrame, percent: int = SIMILARITY) -> DataFr
     first = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sketches = nodes.join(first, ["node", "doc_id"]).dropDuplicates(["node"])
 
-    banded = sketches.select("node", "n", F.explode("bands").alias("bucket"))
+    banded = sketches.select("node", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("_size")).filter("_size > 1")
-    members = reuse(banded.join(shared.drop("_size"), "bucket"))
-    wanted = members.select("node", "n").distinct().join(first, "node")
-    sets = reuse(_sets(documents, wanted))
-    sketches = reuse(sketches.join(members.select("node").distinct(), "node", "left_semi").select("node", "n", "registers"))
-
+    parts = F.ceil(F.col("_size") / NODES_PER_PART).alias("parts")
+    members = reuse(banded.join(shared.select("bucket", "leader", parts), "bucket"))
+    shared_nodes = reuse(members.select("node").distinct())
+    sets = reuse(_sets(documents, shared_nodes.join(first, "node")))
+    sketches = reuse(sketches.join(shared_nodes, "node", "left_semi").select("node", "n", "registers"))
+
+    # First everyone meets the bucket's leader.  Who is not in its component by then
+    # meets the closest others, and who is still outside meets everyone in reach.
     led = members.filter(F.col("node") != F.col("leader")).select(*_ordered("node", "leader")).distinct()
     links = reuse(_linked(led, sketches, sets, percent))
-    groups = reuse(connected_components(links, "a", "b"))
-
-    # Whoever is not in its leader's component by now meets the bucket's other components.
-    group = lambda name, out: groups.select(F.col("vertex").alias(name), F.col("component").alias(out))
-    placed = (
-        members.join(group("node", "_group"), "node", "left")
-        .join(group("leader", "_led"), "leader", "left")
-        .withColumns({"_group": F.coalesce("_group", "node"), "_led": F.coalesce("_led", "leader")})
-    )
-    apart = placed.filter(F.col("_group") != F.col("_led")).select("bucket", F.col("node").alias("x"), F.col("n").alias("n_x"), F.col("_group").alias("g_x"))
-    others = placed.filter(F.col("node") != F.col("leader")).select("bucket", F.col("node").alias("y"), F.col("n").alias("n_y"), F.col("_group").alias("g_y"))
-    fits = (F.col("g_x") != F.col("g_y")) & (100 * F.least("n_x", "n_y") >= percent * F.greatest("n_x", "n_y"))
-    rest = apart.join(others, "bucket").filter(fits).select(*_ordered("x", "y")).distinct()
-    links = links.unionByName(_linked(rest, sketches, sets, percent))
+    for most in (CLOSEST, None):
+        groups = reuse(connected_components(links, "a", "b"))
+        pairs = _closest(members, groups, sketches, most, percent / 100 - SEARCH_MARGIN)
+        links = reuse(links.unionByName(_linked(pairs, sketches, sets, percent)))
     groups = connected_components(links, "a", "b")
 
     named = first.join(groups.withColumnRenamed("vertex", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
