@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 # Decimal or exponent notation: optional sign, digits with an optional point
 # and fraction (or a bare fraction), optional exponent such as e+21.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 # Infinity in any letter case, optionally signed: inf, +Inf, -INFINITY.
-INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?$"
+INFINITY_PATTERN = r"^(?i)[+-]?inf(inity)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -11,7 +11,7 @@ from ledgerlens.config import MICROS_PER_DAY, SECONDS_PER_DAY
 # 2023-07-04T10:00:00.123+02:00.
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?"
-    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+    r"(Z|z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 )
 
 
@@ -55,11 +55,14 @@ def seconds_between(first: Column | str, last: Column | str) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """Event time sent as epoch-second digits or ISO-8601 text with a zone.
 
-    Digits (the text of a JSON integer, or a digit string) are epoch seconds;
+    Digits with or without a minus (a JSON integer's text, or a string) are epoch seconds;
     an ISO date-time with a zone is that instant; anything else is NULL.
     """
     t = _col(text)
+    seconds = t.try_cast("long")
+    # Beyond these seconds a timestamp's microseconds no longer fit 64 bits.
+    fits = F.abs(seconds.cast("double")) < 9.2e12
     return (
-        F.when(t.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(t.cast("long")))
+        F.when(t.rlike(r"^-?[0-9]+\z"), F.timestamp_seconds(F.when(fits, seconds)))
         .when(t.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(t))
     )

@@ -15,7 +15,8 @@ from ledgerlens.config import MISSING_TYPE
 from ledgerlens.functions.numbers import lenient_number, usd_value
 from ledgerlens.functions.times import from_epoch_seconds, seconds_between, utc_day, utc_month
 from ledgerlens.operators import stats
-from ledgerlens.operators.joins import broadcast_if_small
+from ledgerlens.operators.dedup import close_payload, open_payload
+from ledgerlens.operators.normalize import quote
 from ledgerlens.operators.sequences import next_at_or_after
 from ledgerlens.session import reuse
 
@@ -56,7 +57,7 @@ def _scale(decimals: str):
 def asset_volume(records: DataFrame, reserves: DataFrame) -> DataFrame:
     """Per listed reserve and type: records, whole-token and USD volume."""
     b = _base(records).filter(F.col("pool_id").isNotNull())
-    r = broadcast_if_small(reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals"))
+    r = reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals")
     joined = b.join(r, "pool_id", "inner")
     scale = _scale("decimals")
     return joined.groupBy("pool_id", "type").agg(
@@ -70,7 +71,7 @@ def asset_volume(records: DataFrame, reserves: DataFrame) -> DataFrame:
 def unknown_reserve_rows(records: DataFrame, reserves: DataFrame) -> DataFrame:
     """Records naming a reserve missing from the reserve list, per reserve id."""
     b = _base(records).filter(F.col("pool_id").isNotNull())
-    r = broadcast_if_small(reserves.select("pool_id"))
+    r = reserves.select("pool_id")
     return (
         b.join(r, "pool_id", "left_anti")
         .groupBy("pool_id")
@@ -86,7 +87,7 @@ def unknown_reserve_rows(records: DataFrame, reserves: DataFrame) -> DataFrame:
 def wallet_asset_positions(records: DataFrame, reserves: DataFrame) -> DataFrame:
     """Net supplied and net borrowed whole tokens per wallet and listed reserve."""
     b = _base(records).filter(F.col("user").isNotNull() & F.col("raw_type").isin(*POSITION_TYPES))
-    r = broadcast_if_small(reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals"))
+    r = reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals")
     tokens = F.col("amount") / _scale("decimals")
 
     def total(kind: str):
@@ -116,7 +117,7 @@ def top_by(df: DataFrame, k: int, order, columns) -> DataFrame:
 def liquidation_daily(records: DataFrame, reserves: DataFrame) -> DataFrame:
     """Per UTC day: liquidations, wallets liquidated, liquidators, USD seized and repaid."""
     liq = records.filter((F.col("actionData.type") == "LiquidationCall") & F.col("timestamp").isNotNull())
-    r = broadcast_if_small(reserves.select("pool_id", "decimals"))
+    r = reserves.select("pool_id", "decimals")
     coll = r.select(F.col("pool_id").alias("collateralReserveId"), F.col("decimals").alias("coll_dec"))
     debt = r.select(F.col("pool_id").alias("principalReserveId"), F.col("decimals").alias("debt_dec"))
     flat = liq.select(
@@ -197,11 +198,9 @@ def first_stored(raw: DataFrame) -> DataFrame:
     One group-by on the id with ``max_by``/``min`` aggregates (combined
     map-side), so repeated copies of an id never gather in one task.
     """
-    cols = [c for c in raw.columns if c != "createdAt"]
-    packed = F.struct(*[F.col(c) for c in cols])
-    return raw.groupBy("_id").agg(
-        F.max_by(packed, "updatedAt").alias("__row"), F.min("createdAt").alias("createdAt")
-    ).select(*[F.col("__row").getField(c).alias(c) for c in cols], "createdAt")
+    opened = open_payload(raw)
+    latest = [F.max_by(quote(c), "updatedAt").alias(c) for c in opened.columns if c not in ("_id", "createdAt")]
+    return close_payload(opened.groupBy("_id").agg(*latest, F.min("createdAt").alias("createdAt")), raw.columns)
 
 
 def late_arrivals(records: DataFrame) -> DataFrame:
@@ -249,7 +248,7 @@ def reserve_daily_flows(records: DataFrame, reserves: DataFrame) -> DataFrame:
     reserve are left out.
     """
     b = _base(records).filter(F.col("ts").isNotNull() & F.col("raw_type").isin(*INFLOW_TYPES, *OUTFLOW_TYPES))
-    r = broadcast_if_small(reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals"))
+    r = reserves.select("pool_id", F.col("symbol").alias("reserve_symbol"), "decimals")
     tokens = F.col("amount") / _scale("decimals")
     inflow = F.coalesce(F.sum(F.when(F.col("raw_type").isin(*INFLOW_TYPES), tokens)), F.lit(0.0))
     outflow = F.coalesce(F.sum(F.when(F.col("raw_type").isin(*OUTFLOW_TYPES), tokens)), F.lit(0.0))

@@ -23,18 +23,29 @@ def latest_versions(df: DataFrame, key: str, order) -> DataFrame:
     one wins does not matter.
     """
     order_col = F.col(quote(order)) if isinstance(order, str) else order
-    others = [c for c in df.columns]
-    packed = F.struct(*[F.col(quote(c)) for c in others])
-    return (
-        df.groupBy(quote(key))
-        .agg(F.max_by(packed, order_col).alias("__row"))
-        .select(*[F.col("__row").getField(c).alias(c) for c in others])
-    )
+    # One aggregate a column: those that a query doesn't use are neither read nor shuffled.
+    others = [c for c in df.columns if c != key]
+    latest = df.groupBy(quote(key)).agg(*[F.max_by(quote(c), order_col).alias(c) for c in others])
+    return latest.select(*[F.col(quote(c)) for c in df.columns])
+
+
+def open_payload(raw: DataFrame) -> DataFrame:
+    """Landed rows with each payload field as a column of its own, named ``actionData.<field>``."""
+    fields = raw.schema["actionData"].dataType.names
+    rest = [F.col(quote(c)) for c in raw.columns if c != "actionData"]
+    return raw.select(*rest, *[F.col("actionData").getField(f).alias(f"actionData.{f}") for f in fields])
+
+
+def close_payload(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The payload fields as one struct again; a row without payload has one of nulls."""
+    inside = [c for c in rows.columns if c.startswith("actionData.")]
+    payload = F.struct(*[F.col(quote(c)).alias(c.split(".", 1)[1]) for c in inside]).alias("actionData")
+    return rows.select(*[payload if c == "actionData" else F.col(quote(c)) for c in columns])
 
 
 def latest_landed_records(raw: DataFrame) -> DataFrame:
     """Landed records reduced to the latest ``updatedAt`` per ``_id`` (raw columns)."""
-    return latest_versions(raw, "_id", "updatedAt")
+    return close_payload(latest_versions(open_payload(raw), "_id", "updatedAt"), raw.columns)
 
 
 def landed_record_view(raw: DataFrame) -> DataFrame:
@@ -55,7 +66,7 @@ def landed_record_view(raw: DataFrame) -> DataFrame:
 
 def transactions_dedup(raw: DataFrame) -> DataFrame:
     """One row per record id in its latest version, canonical columns."""
-    return landed_record_view(latest_landed_records(raw))
+    return latest_versions(landed_record_view(raw), "id", "updated_at")
 
 
 def upsert_records(landed: DataFrame, feed: DataFrame) -> DataFrame:

@@ -157,26 +157,6 @@ def wallet_ratios(features: DataFrame) -> DataFrame:
     return features.select("user", "repay_to_borrow_ratio", "redeem_to_deposit_ratio")
 
 
-def discover_types(txns: DataFrame, limit: int = 10_000) -> tuple[str, ...]:
-    """Distinct transaction types in the data, sorted by name.
-
-    Only the distinct values reach the driver, and at most ``limit`` of
-    them: each type becomes two columns, so an unbounded list would be a
-    schema, not data.  Types differing only in letter case are ambiguous as
-    column names and are rejected.
-    """
-    values = [r[0] for r in txns.select("type").distinct().limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"more than {limit} distinct transaction types")
-    names = sorted(v for v in values if v is not None)
-    lowered = {}
-    for name in names:
-        if name.lower() in lowered:
-            raise ValueError(f"types {lowered[name.lower()]!r} and {name!r} differ only in letter case")
-        lowered[name.lower()] = name
-    return tuple(names)
-
-
 def match_roles(columns) -> dict[str, str | None]:
     """Find ratio source columns by case-insensitive name match.
 

@@ -184,8 +184,9 @@ def normalize_transactions(df: DataFrame, unit: str = "s", keep_other: bool = Fa
     flat = flatten_payload(df)
     flat = unwrap_extended_json(flat)
     flat = rename_canonical(flat)
+    # The action can stand in for a missing type.
+    require_columns(flat, [n for n in REQUIRED_COLUMNS if n != "type" or "original_action" not in flat.columns])
     flat = resolve_type(flat)
-    require_columns(flat)
     if "original_action" not in flat.columns:
         flat = flat.withColumn("original_action", F.lit(None).cast("string"))
     out = value_transactions(flat).withColumn("timestamp", event_time(flat, "timestamp", unit))

@@ -59,6 +59,8 @@ class VersionedOutput:
     def read_csv(self, table: str, schema: str) -> DataFrame:
         return (
             self.spark.read.option("header", True)
+            # Text may hold line breaks, so a part file is read as a whole.
+            .option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", "\u0000")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerlens.sources import schemas
 
@@ -15,12 +16,17 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str, declared: bool = True) -> DataFrame:
-    """Read one table; known tables use their declared schema (no inference)."""
-    reader = spark.read
+    """Read one table; known tables use their declared types.
+
+    A declared column that the files lack stays away instead of reading as
+    nulls, so that checks for required columns see what is really there.
+    """
+    found = spark.read.parquet(table_path(base_dir, name))
     schema = schemas.TABLES.get(name) if declared else None
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    if schema is None:
+        return found
+    present = StructType([field for field in schema.fields if field.name in found.columns])
+    return spark.read.schema(present).parquet(table_path(base_dir, name))
 
 
 def wallet_txns(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import features as feat
@@ -46,3 +47,10 @@ def test_percentile_rank_never_windows_all_wallets(spark, sf001):
     text = plan_text(Q.score_percentile_rank(spark, sf001))
     # the only window runs over per-score counts, which is broadcast back
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+@pytest.mark.parametrize("name", ["daily_activity", "monthly_cohorts", "late_arrivals", "borrow_repay_latency"])
+def test_deduplicated_queries_read_only_their_columns(spark, sf001, name):
+    plan = getattr(Q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for unused in ("txHash", "logId", "blockNumber", "protocol", "liquidatorId", "assetSymbol"):
+        assert unused not in plan

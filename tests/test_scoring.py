@@ -171,12 +171,6 @@ def test_partitioning_does_not_change_scores(spark, sf001):
     assert a == b
 
 
-def test_discover_types_rejects_case_variants(spark):
-    df = spark.createDataFrame([("Deposit",), ("deposit",)], "type string")
-    with pytest.raises(ValueError):
-        feat.discover_types(df)
-
-
 def test_role_matching_last_match_wins():
     roles = feat.match_roles(["DepositA_total_usd", "DepositB_total_usd", "Repay_total_usd"])
     assert roles["deposit"] == "DepositB_total_usd" and roles["repay"] == "Repay_total_usd"
