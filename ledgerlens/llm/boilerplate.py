@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import reuse
+
 MAX_RATIO = 0.05
 MIN_PAGES = 10
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
@@ -38,6 +40,8 @@ def repeated_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: in
     distinct = page.groupBy("_site", F.hash("_lines").alias("_h"), F.xxhash64("_lines").alias("_x")).agg(
         F.first("_lines").alias("_lines")
     )
+    # Both counts below read the hashes, so the texts are read once.
+    distinct = reuse(distinct.select("_site", "_lines"))
     totals = distinct.groupBy("_site").agg(F.count(F.lit(1)).alias("_pages"))
     counts = distinct.select("_site", F.explode("_lines").alias("_line")).groupBy("_site", "_line").count()
     return (
@@ -61,7 +65,9 @@ def drop_repeated_lines(
     ``pages`` are untouched.
     """
     named = pages.withColumn("_site", F.coalesce(F.concat(F.lit("="), site), F.lit(""))).withColumn("_text", text)
-    drops = repeated_lines(named.select("_site", "_text"), max_ratio, min_pages)
+    # Written first, so that Spark knows its size: a small list is broadcast and the
+    # texts stay in place; with a large one the join can split a site with many pages.
+    drops = reuse(repeated_lines(named.select("_site", "_text"), max_ratio, min_pages))
     lines = F.split("_text", "\n")
     stays = lambda x: ~F.array_contains("_drop", F.xxhash64(F.trim(x))) | (F.trim(x) == "")
     kept = F.when(F.col("_drop").isNull(), lines).otherwise(F.filter(lines, stays))
