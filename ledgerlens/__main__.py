@@ -1,6 +1,7 @@
 """Command line: run the scoring job or one named query over a table folder.
 
     python -m ledgerlens score  --tables /data/lending --output /shared/scoring
+    python -m ledgerlens score  --json /data/transactions.json --output /shared/scoring
     python -m ledgerlens query  credit_scores --tables /data/lending --output /shared/out/credit_scores
     python -m ledgerlens list
 """
@@ -30,7 +31,9 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="ledgerlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     sub = parser.add_subparsers(dest="command", required=True)
     score = sub.add_parser("score", help="score every wallet and write the scores CSV and report tables")
-    score.add_argument("--tables", required=True, help="folder holding wallet_txns.parquet")
+    source = score.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding wallet_txns.parquet")
+    source.add_argument("--json", help="JSON document, or folder of them, each one array of transactions")
     score.add_argument("--output", required=True, help="shared output folder (runs are committed as a whole)")
     query = sub.add_parser("query", help="run one named query and write its result as Parquet")
     query.add_argument("name", choices=query_names())
@@ -45,11 +48,13 @@ def main(argv: list[str] | None = None) -> int:
 
     from ledgerlens.plans import jobs
     from ledgerlens.session import build_session
+    from ledgerlens.sources.json_files import read_transactions_json
     from ledgerlens.sources.tables import wallet_txns
 
     spark = build_session()
     if args.command == "score":
-        scores = jobs.wallet_credit_scoring(spark, wallet_txns(spark, args.tables), args.output)
+        raw = read_transactions_json(spark, args.json) if args.json else wallet_txns(spark, args.tables)
+        scores = jobs.wallet_credit_scoring(spark, raw, args.output)
         print(f"scored {scores.count()} wallets into {args.output}")
     else:
         getattr(Q, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.output)

@@ -168,13 +168,8 @@ def monthly_cohorts(records: DataFrame) -> DataFrame:
     return pairs.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("wallets"))
 
 
-def asset_daily_prices(records: DataFrame, max_group_rows: int | None = None) -> DataFrame:
-    """Per asset symbol and UTC day: observations, min, exact median and max USD price.
-
-    ``max_group_rows`` bounds the records of one symbol and day (the input
-    row count will do); it chooses between the in-memory median and exact
-    selection (:func:`ledgerlens.operators.stats.describe_long`).
-    """
+def asset_daily_prices(records: DataFrame) -> DataFrame:
+    """Per asset symbol and UTC day: observations, min, exact median and max USD price."""
     b = _base(records)
     p = F.col("price")
     valid = (
@@ -184,8 +179,8 @@ def asset_daily_prices(records: DataFrame, max_group_rows: int | None = None) ->
         & (F.abs(p) != float("inf"))
         & (p > 0)
     )
-    long = b.filter(valid).select("symbol", utc_day("ts").alias("day"), p.alias("value"))
-    described = stats.describe_long(long, ["symbol", "day"], qs=(0.5,), max_group_rows=max_group_rows)
+    long = reuse(b.filter(valid).select("symbol", utc_day("ts").alias("day"), p.alias("value")))
+    described = stats.describe_long(long, ["symbol", "day"], qs=(0.5,))
     return described.select(
         "symbol", "day", F.col("count").alias("observations"), F.col("min").alias("min_price"),
         F.col("_q")[0].alias("median_price"), F.col("max").alias("max_price"),

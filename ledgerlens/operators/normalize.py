@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.config import MISSING_TYPE
+from ledgerlens.config import MISSING_TYPE, TRANSACTION_TYPES
 from ledgerlens.functions.extjson import unwrap
 from ledgerlens.functions.numbers import lenient_number, usd_value
 from ledgerlens.functions.times import from_epoch_seconds, ntz_to_instant, parse_event_time
@@ -201,5 +201,12 @@ def normalize_transactions(df: DataFrame, unit: str = "s", keep_other: bool = Fa
 
 
 def scoring_input(df: DataFrame, unit: str = "s") -> DataFrame:
-    """The four columns wallet features are built from: user, type, timestamp, amountUSD."""
-    return normalize_transactions(df, unit=unit).select("user", "type", "timestamp", "amountUSD")
+    """The four columns wallet features are built from: user, type, timestamp, amountUSD.
+
+    A table without any type is typed by its actions, which name the same kinds in any letter case.
+    """
+    out = normalize_transactions(df, unit=unit).select("user", "type", "timestamp", "amountUSD")
+    if "type" in flatten_payload(df).columns:
+        return out
+    kinds = [F.when(F.lower("type") == name.lower(), F.lit(name)) for name in TRANSACTION_TYPES]
+    return out.withColumn("type", F.coalesce(*kinds, F.col("type")))

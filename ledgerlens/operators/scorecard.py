@@ -10,6 +10,8 @@ scaler model is applied; the per-wallet work stays a narrow projection.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -146,6 +148,7 @@ class ScoredWallets:
     scaled: DataFrame
     raw: DataFrame
     scores: DataFrame
+    scored_features: DataFrame
     input_stats: dict
     raw_stats: tuple
 
@@ -169,7 +172,10 @@ def score_features(features: DataFrame, present_types=None, input_stats=None) ->
     raw = raw_scores(scaled, terms)
     raw_stats = fit_min_max(raw, ["raw_score"])["raw_score"]
     scores = raw.select("user", rescale_to_score(F.col("raw_score"), *raw_stats).alias("credit_score"))
-    return ScoredWallets(terms, inputs, scaled, raw, scores, input_stats, raw_stats)
+    # The same sum straight from the feature columns, so scores need no join back to them.
+    parts = [min_max_scaled(_input_column(t), *input_stats[t.name]) * F.lit(t.weight) for t in terms if t.active]
+    scored_features = features.withColumn("credit_score", rescale_to_score(reduce(add, parts), *raw_stats))
+    return ScoredWallets(terms, inputs, scaled, raw, scores, scored_features, input_stats, raw_stats)
 
 
 def fit_presence_and_inputs(activity: DataFrame, types) -> tuple[dict[str, bool], dict]:
@@ -214,9 +220,6 @@ def term_contributions(scored: ScoredWallets) -> DataFrame:
     parts = [
         (F.col(quote(t.name)) * F.lit(t.weight) if t.active else F.lit(0.0)).alias(t.name) for t in scored.terms
     ]
-    contributions = scored.scaled.select("user", *parts)
-    return (
-        contributions.join(scored.raw, "user")
-        .join(scored.scores, "user")
-        .select("user", "credit_score", "raw_score", *[t.name for t in scored.terms])
-    )
+    raw = raw_score_column(scored.terms)
+    score = rescale_to_score(raw, *scored.raw_stats)
+    return scored.scaled.select("user", score.alias("credit_score"), raw.alias("raw_score"), *parts)

@@ -1,10 +1,9 @@
 """Statistics over scores and features, as tables.
 
-Exact quartiles use Spark's ``percentile`` (exact, linear interpolation at
-q*(n-1)); it holds the distinct values of each group while merging, which
-is small for scores (at most 1,001 values) but grows with wallets for money
-columns.  The ``approx_*`` variants use ``percentile_approx`` with a rank
-error bound for columns too large for exact quantiles.
+Exact quartiles interpolate linearly at q*(n-1).  They are selected among the
+few values near the rank sought, so no task holds a whole group.  The
+``approx_*`` variants return ``percentile_approx`` values with a bounded rank
+error, in one pass.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql.window import Window
 
 from ledgerlens.config import HISTOGRAM_BINS, HISTOGRAM_WIDTH, PROFILE_BANDS, RISK_BANDS_3, RISK_BANDS_4
 from ledgerlens.operators.normalize import quote
+from ledgerlens.session import reuse
 
 QUARTILES = (0.25, 0.5, 0.75)
 DESCRIBE_SCHEMA = "feature string, count bigint, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
@@ -27,12 +27,6 @@ def _long(df: DataFrame, columns, ids=()) -> DataFrame:
     )
 
 
-# Largest input (rows) for which the built-in exact ``percentile`` is used:
-# it keeps a group's distinct values in memory, so the input size bounds that
-# memory.  Larger inputs use :func:`_selected_quantiles`.
-IN_MEMORY_QUANTILE_ROWS = 1_000_000
-
-
 def _plain_aggs(value: Column) -> list[Column]:
     return [
         F.count(value).alias("count"),
@@ -51,69 +45,48 @@ def _interpolate(position: Column, lower_value: Column, upper_value: Column) ->
     )
 
 
-def _selected_quantiles(long: DataFrame, keys, qs, value: str, accuracy: int) -> DataFrame:
-    """Exact quantiles per group by selection inside approximate brackets.
+def describe_long(long: DataFrame, keys, qs=QUARTILES, accuracy: int = 10_000) -> DataFrame:
+    """count, mean, sample std, min, exact quantiles ``_q`` and max of ``value`` per group.
 
-    ``percentile_approx`` bounds the rank error by n/accuracy, so the values
-    at q -+ 2/accuracy bracket the target rank q(n-1).  Rows below each
-    bracket are counted; only rows inside a bracket (about 4n/accuracy per
-    group and quantile) are ranked with a window, and the two neighbouring
-    values are interpolated.  No group is ever gathered whole.
+    ``percentile_approx`` brackets each quantile's rank.  Equal values count as
+    one, and only the distinct values inside a bracket are put in order; with the
+    number of values below, that gives their exact ranks.  In small groups the
+    rank sought can be one outside, so each bracket's neighbours are known too.
     """
+    v, keys = F.col("value"), list(keys)
     width = 2.0 / accuracy
-    lows = [max(0.0, q - width) for q in qs]
-    highs = [min(1.0, q + width) for q in qs]
-    v = F.col(value)
-    brackets = long.groupBy(*keys).agg(
-        F.count(v).alias("__n"), F.percentile_approx(v, lows + highs, accuracy).alias("__br")
-    )
-    joined = long.join(brackets, list(keys), "inner")
-    k = len(qs)
-    lo_at = [F.col("__br")[i] for i in range(k)]
-    hi_at = [F.col("__br")[k + i] for i in range(k)]
-    below = joined.groupBy(*keys).agg(
-        *[F.sum(F.when(v < lo_at[i], 1).otherwise(0)).alias(f"__below{i}") for i in range(k)]
-    )
-    inside = joined.select(
-        *keys, v.alias("__v"),
-        F.explode(F.array(*[F.when((v >= lo_at[i]) & (v <= hi_at[i]), F.lit(i)) for i in range(k)])).alias("__qi"),
-    ).filter(F.col("__qi").isNotNull())
-    ranked = inside.withColumn(
-        "__r", F.row_number().over(Window.partitionBy(*keys, "__qi").orderBy("__v")) - 1
-    )
-    with_base = ranked.join(below.join(brackets.select(*keys, "__n"), list(keys)), list(keys))
-    base = F.element_at(F.array(*[F.col(f"__below{i}") for i in range(k)]), F.col("__qi") + 1)
-    q_of = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("__qi") + 1)
-    position = q_of * (F.col("__n") - 1)
-    rank = base + F.col("__r")
-    picked = with_base.withColumn("__pos", position).withColumn("__rank", rank).filter(
-        (F.col("__rank") == F.floor("__pos")) | (F.col("__rank") == F.ceil("__pos"))
-    )
-    per_q = picked.groupBy(*keys, "__qi", "__pos").agg(
-        F.min_by("__v", "__rank").alias("__lo_v"), F.max_by("__v", "__rank").alias("__hi_v")
-    ).withColumn("__value", _interpolate(F.col("__pos"), F.col("__lo_v"), F.col("__hi_v")))
-    return per_q.groupBy(*keys).agg(
-        F.array(*[F.max(F.when(F.col("__qi") == i, F.col("__value"))) for i in range(k)]).alias("_q")
+    edges = [max(0.0, q - width) for q in qs] + [min(1.0, q + width) for q in qs]
+    # A row per group, read several times below.
+    groups = reuse(long.groupBy(*keys).agg(*_plain_aggs(v), F.percentile_approx(v, edges, accuracy).alias("_edges")))
+    counted = long.filter(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
+    values = counted.join(groups.select(*keys, F.col("count").alias("_all"), "_edges"), keys)
+    low, high = ([F.col("_edges")[k + i] for i in range(len(qs))] for k in (0, len(qs)))
+
+    around = [F.max("_all").alias("_all")]
+    for i in range(len(qs)):
+        around += [
+            F.sum(F.when(v < low[i], F.col("_n")).otherwise(0)).alias(f"_below{i}"),
+            F.max(F.when(v < low[i], v)).alias(f"_before{i}"),
+            F.min(F.when(v > high[i], v)).alias(f"_after{i}"),
+        ]
+    inside = F.array_compact(F.array(*[F.when((v >= low[i]) & (v <= high[i]), F.lit(i)) for i in range(len(qs))]))
+    in_order = Window.partitionBy(*keys, "_i").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = values.select(*keys, "value", "_n", F.explode(inside).alias("_i")).withColumn("_upto", F.sum("_n").over(in_order))
+    placed = ranked.join(values.groupBy(*keys).agg(*around), keys)
+
+    position = [F.lit(float(q)) * (F.col("_all") - 1) for q in qs]
+    found = [F.max("_all").alias("_all")]
+    for i in range(len(qs)):
+        upto = F.col(f"_below{i}") + F.col("_upto")
+        at = lambda rank: F.max(F.when((F.col("_i") == i) & (rank >= upto - F.col("_n")) & (rank < upto), v))
+        found += [
+            F.coalesce(at(F.floor(position[i])), F.max(f"_before{i}")).alias(f"_lower{i}"),
+            F.coalesce(at(F.ceil(position[i])), F.max(f"_after{i}")).alias(f"_upper{i}"),
+        ]
+    exact = placed.groupBy(*keys).agg(*found).select(
+        *keys, F.array(*[_interpolate(position[i], F.col(f"_lower{i}"), F.col(f"_upper{i}")) for i in range(len(qs))]).alias("_q")
     )
-
-
-def describe_long(long: DataFrame, keys, qs=QUARTILES, max_group_rows: int | None = None,
-                  accuracy: int = 10_000) -> DataFrame:
-    """count, mean, sample std, min, exact quantiles ``_q`` and max of ``value`` per group.
-
-    ``max_group_rows`` bounds the size of any group (for example the row
-    count of the table that was stacked); it picks the in-memory percentile
-    when small enough, else exact selection.
-    """
-    v = F.col("value")
-    if max_group_rows is None:
-        max_group_rows = long.count()
-    if max_group_rows <= IN_MEMORY_QUANTILE_ROWS:
-        q = F.percentile(v, F.array(*[F.lit(x) for x in qs])).alias("_q")
-        return long.groupBy(*keys).agg(*_plain_aggs(v), q)
-    plain = long.groupBy(*keys).agg(*_plain_aggs(v))
-    exact = _selected_quantiles(long.filter(v.isNotNull()), keys, qs, "value", accuracy)
-    return plain.join(exact, list(keys), "left")
+    return groups.drop("_edges").join(exact, keys, "left")
 
 
 def _split_quartiles(df: DataFrame, keys) -> DataFrame:
@@ -123,16 +96,13 @@ def _split_quartiles(df: DataFrame, keys) -> DataFrame:
     )
 
 
-def describe(df: DataFrame, columns, max_group_rows: int | None = None) -> DataFrame:
+def describe(df: DataFrame, columns) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of each column.
 
     One row per column; the columns are stacked and aggregated grouped by
-    feature name (map-side partial aggregation).  ``max_group_rows`` (by
-    default the table's row count) chooses the quantile method.
+    feature name (map-side partial aggregation).
     """
-    if max_group_rows is None:
-        max_group_rows = df.count()
-    out = describe_long(_long(df, columns), ["feature"], max_group_rows=max_group_rows)
+    out = describe_long(_long(df, columns), ["feature"])
     return _split_quartiles(out, ["feature"])
 
 
@@ -154,28 +124,24 @@ def label_bands(score: Column, bands, close_last: bool) -> Column:
     return expr
 
 
-def band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS, max_group_rows: int | None = None) -> DataFrame:
+def band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
     """describe() of each column within each score band; empty bands give no rows."""
-    if max_group_rows is None:
-        max_group_rows = scored.count()
     labelled = scored.withColumn("band", label_bands(F.col("credit_score"), bands, close_last=False)).filter(
         F.col("band").isNotNull()
     )
-    out = describe_long(_long(labelled, columns, ids=("band",)), ["band", "feature"], max_group_rows=max_group_rows)
+    out = describe_long(_long(labelled, columns, ids=("band",)), ["band", "feature"])
     return _split_quartiles(out, ["band", "feature"])
 
 
-def band_date_profile(scored: DataFrame, columns, bands=PROFILE_BANDS, max_group_rows: int | None = None) -> DataFrame:
+def band_date_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
     """count, mean, min, exact quartiles and max of timestamp columns per band."""
-    if max_group_rows is None:
-        max_group_rows = scored.count()
     labelled = scored.withColumn("band", label_bands(F.col("credit_score"), bands, close_last=False)).filter(
         F.col("band").isNotNull()
     )
     long = labelled.select("band", *[F.unix_micros(quote(c)).cast("double").alias(c) for c in columns]).unpivot(
         ["band"], list(columns), "feature", "value"
     )
-    described = describe_long(long, ["band", "feature"], max_group_rows=max_group_rows)
+    described = describe_long(long, ["band", "feature"])
     out = described.select(
         "band", "feature", "count", F.col("mean").alias("_mean"), F.col("min").cast("long").alias("_min"), "_q",
         F.col("max").cast("long").alias("_max"),

@@ -46,14 +46,13 @@ def report_tables(scored_features: DataFrame) -> dict[str, DataFrame]:
     """The analysis report as tables, all from the scored feature table."""
     scores = scored_features.select("user", "credit_score")
     numeric = [c for c in scored_features.columns if c not in ("user", *DATE_COLUMNS)]
-    wallets = scored_features.count()
     return {
         "overview": stats.score_overview(scores),
         "histogram": stats.score_histogram(scores),
         "risk_bands_3": stats.risk_bands_3(scores),
         "risk_bands_4": stats.risk_bands_4(scores),
-        "band_profile": stats.band_profile(scored_features, numeric, max_group_rows=wallets),
-        "band_date_profile": stats.band_date_profile(scored_features, DATE_COLUMNS, max_group_rows=wallets),
+        "band_profile": stats.band_profile(scored_features, numeric),
+        "band_date_profile": stats.band_date_profile(scored_features, DATE_COLUMNS),
     }
 
 
@@ -79,7 +78,7 @@ def score_and_report(
     run = out.start_run()
     run.write_csv(scores.orderBy("user"), SCORES_TABLE)
     on_step("scores_written")
-    scored_features = reuse(wf.table.join(scores, "user", "inner"))
+    scored_features = reuse(scored.scored_features)
     # The report tables are independent small jobs: submit them together so
     # the scheduler can overlap them, then commit once all are written.
     tables = report_tables(scored_features)
@@ -159,9 +158,10 @@ def merge_scores(
 ) -> DataFrame:
     """Upsert this run's scores into the current-score table and log them.
 
-    Writes the current-score table (one row per wallet) as a new committed
-    version, then appends this run's scores to the score-history table at
-    ``history_path`` with ``scored_at = run_at``.  Appending the same run
+    Writes the current-score table (one row per wallet), appends this run's
+    scores to the score-history table at ``history_path`` with
+    ``scored_at = run_at``, then commits the new current scores; so after a
+    stop the history never lacks scores that are current.  Appending the same run
     twice only adds identical copies, which the history already allows.
     """
     prior = history.latest_prior_scores(history_df)
@@ -169,7 +169,6 @@ def merge_scores(
     out = VersionedOutput(spark, output_root)
     run = out.start_run()
     run.write_parquet(merged.repartition("wallet"), "current_scores")
-    run.commit()
     appended = new_scores.select(
         F.col("user").alias("wallet"),
         F.col("credit_score").cast("int"),
@@ -177,6 +176,7 @@ def merge_scores(
         F.lit(model_version).alias("model_version"),
     )
     appended.write.mode("append").parquet(history_path)
+    run.commit()
     return out.read_parquet("current_scores")
 
 

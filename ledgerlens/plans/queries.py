@@ -163,17 +163,7 @@ def scores_missing_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scored_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each wallet's feature row with its credit score attached."""
-    wf, scored = landed_scoring(spark, base_dir)
-    return attach_scores(wf.table, scored.scores)
-
-
-def attach_scores(features: DataFrame, scores: DataFrame) -> DataFrame:
-    """Join scores to features on the wallet (one row each side per wallet).
-
-    Both sides derive from the same per-wallet aggregate, so they are
-    partitioned alike and the join adds no skew.
-    """
-    return features.join(scores, "user", "inner")
+    return landed_scoring(spark, base_dir)[1].scored_features
 
 
 def band_members(spark: SparkSession, base_dir: str, lo: int = 200, hi: int = 800) -> DataFrame:
@@ -314,8 +304,7 @@ def monthly_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def asset_daily_prices(spark: SparkSession, base_dir: str) -> DataFrame:
-    raw = wallet_txns(spark, base_dir)
-    return activity.asset_daily_prices(dedup.latest_landed_records(raw), max_group_rows=raw.count())
+    return activity.asset_daily_prices(latest_records(spark, base_dir))
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -362,10 +351,9 @@ def band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     both tables are written, and the numeric one is returned.
     """
     scored = scored_features(spark, base_dir)
-    wallets = scored.count()
     tables = {
-        "band_profile": stats.band_profile(scored, profile_columns(scored), max_group_rows=wallets),
-        "band_date_profile": stats.band_date_profile(scored, jobs.DATE_COLUMNS, max_group_rows=wallets),
+        "band_profile": stats.band_profile(scored, profile_columns(scored)),
+        "band_date_profile": stats.band_date_profile(scored, jobs.DATE_COLUMNS),
     }
     return jobs.write_tables(spark, tables, job_output(spark, "band_profile")).read_parquet("band_profile")
 
@@ -619,9 +607,13 @@ def scorecard_weight_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def liquidation_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each wallet's modelled probability of being liquidated in the later period."""
+    """Every wallet's modelled probability of being liquidated in the period after the data.
+
+    The model learns from what wallets did before a point in time and who was
+    liquidated after it; each wallet's whole history then gives its probability.
+    """
     labelled = models.labelled_wallets(scoring_input(wallet_txns(spark, base_dir)))
-    return models.liquidation_risk(labelled.data).predictions
+    return models.liquidation_risk(labelled.data, landed_scoring(spark, base_dir)[1].scaled).predictions
 
 
 # ---------------------------------------------------------------- explanations and flows

@@ -56,6 +56,9 @@ EMITTED = _schema(("id", S), ("user", S), ("liquidator", S), ("ts", TS), ("nth",
 
 RECORD_COLUMNS = RECORD.fieldNames()
 
+# Input files of one batch: a long backlog comes in many batches of bounded size.
+FILES_PER_BATCH = 256
+
 
 def latest_per_id(records: DataFrame) -> DataFrame:
     """Each id once: the version with the latest updated_at, ties to the smaller offset."""
@@ -190,13 +193,11 @@ class FeedPipeline:
 
     # ------------------------------------------------------------ running
 
-    def stream(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
         reader = self.spark.readStream.schema(TXN_FEED).option("pathGlobFilter", file_glob)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(source_dir)
+        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
 
-    def run(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None, timeout_s: int | None = None):
+    def run(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH, timeout_s: int | None = None):
         """Process everything available now, then stop; resumes from the checkpoint."""
         query = (
             self.stream(source_dir, file_glob, max_files_per_trigger)

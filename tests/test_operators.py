@@ -177,9 +177,14 @@ def test_liquidation_risk_model_beats_chance_on_held_out_wallets(spark):
         if risky and rnd.random() < 0.9 or (not risky and rnd.random() < 0.05):
             rows.append(txn(w, 1_690_000_000 + i, "LiquidationCall"))
     labelled = models.labelled_wallets(scoring_input(frame(spark, rows)))
-    result = models.liquidation_risk(labelled.data)
+    # One more wallet comes after the cut: it has a probability all the same.
+    late = labelled.data.drop("label").limit(1).withColumn("user", F.lit("0xlate"))
+    wallets = labelled.data.drop("label").unionByName(late)
+    result = models.liquidation_risk(labelled.data, wallets)
     assert result.test_auc > 0.8
-    assert result.predictions.count() == labelled.data.count()
+    assert {r["user"] for r in result.predictions.collect()} == {r["user"] for r in wallets.collect()}
+    weights = {r["feature"]: r["fitted_weight"] for r in models.fit_weights(labelled.data).collect()}
+    assert weights["repay_to_borrow_ratio"] >= 0 and weights["log_deposit_total_usd"] > 0
 
 
 def test_segments_cover_every_wallet(spark, sf001):
@@ -197,29 +202,30 @@ def test_band_date_profile(spark, sf001):
 def test_selected_quantiles_equal_in_memory_percentile(spark):
     rnd = random.Random(11)
     rows = []
-    for g in ("a", "b", "c"):
-        n = {"a": 20_000, "b": 777, "c": 1}[g]
+    sizes = {"a": 20_000, "b": 777, "c": 1, "d": 2, "e": 3, "f": 4, "g": 5, "same": 5_000}
+    for g, n in sizes.items():
         for _ in range(n):
             # many ties (small integers) and a long tail
-            rows.append((g, float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1e6]))))
+            rows.append((g, 7.0 if g == "same" else float(rnd.choice([rnd.randint(0, 50), rnd.random() * 1e6]))))
     long = spark.createDataFrame(rows, "g string, value double").repartition(7)
     qs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
-    builtin = {r["g"]: r["_q"] for r in stats.describe_long(long, ["g"], qs, max_group_rows=1).collect()}
-    sel = {r["g"]: r["_q"] for r in stats._selected_quantiles(long, ["g"], qs, "value", accuracy=100).collect()}
-    assert sel.keys() == builtin.keys() == {"a", "b", "c"}
-    for g in ("a", "b", "c"):
-        for x, y in zip(sel[g], builtin[g], strict=True):
-            assert math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (g, sel[g], builtin[g])
+    builtin = {r["g"]: r["_q"] for r in long.groupBy("g").agg(F.percentile("value", F.array(*map(F.lit, qs))).alias("_q")).collect()}
+    for accuracy in (100, 10_000):
+        sel = {r["g"]: r["_q"] for r in stats.describe_long(long, ["g"], qs, accuracy=accuracy).collect()}
+        assert sel.keys() == builtin.keys() == set(sizes)
+        for g in sizes:
+            for x, y in zip(sel[g], builtin[g], strict=True):
+                assert math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-12), (g, sel[g], builtin[g])
 
 
-def test_describe_paths_agree_on_features(spark, sf001):
+def test_describe_equals_built_in_percentile_on_features(spark, sf001):
     table = Q.wallet_features(spark, sf001)
     cols = ["transaction_count", "total_volume_usd", "wallet_age_days", "repay_to_borrow_ratio"]
-    in_memory = {r["feature"]: r for r in stats.describe(table, cols, max_group_rows=1).collect()}
-    selected = {r["feature"]: r for r in stats.describe(table, cols, max_group_rows=10**12).collect()}
+    selected = {r["feature"]: r for r in stats.describe(table, cols).collect()}
     for c in cols:
-        for field in ("count", "mean", "std", "min", "p25", "p50", "p75", "max"):
-            a, b = in_memory[c][field], selected[c][field]
+        wanted = table.agg(F.count(c), F.avg(c), F.stddev(c), F.min(c), *[F.percentile(c, F.lit(q)) for q in (0.25, 0.5, 0.75)], F.max(c)).first()
+        for field, a in zip(("count", "mean", "std", "min", "p25", "p50", "p75", "max"), wanted, strict=True):
+            b = selected[c][field]
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12), (c, field, a, b)
 
 

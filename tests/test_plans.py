@@ -54,3 +54,8 @@ def test_deduplicated_queries_read_only_their_columns(spark, sf001, name):
     plan = getattr(Q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for unused in ("txHash", "logId", "blockNumber", "protocol", "liquidatorId", "assetSymbol"):
         assert unused not in plan
+
+
+@pytest.mark.parametrize("name", ["scored_features", "score_contributions"])
+def test_scores_need_no_join_to_their_features(spark, sf001, name):
+    assert "Join" not in plan_text(getattr(Q, name)(spark, sf001))
