@@ -46,15 +46,16 @@ def main(argv: list[str] | None = None) -> int:
         print("\n".join(query_names()))
         return 0
 
-    from ledgerlens.plans import jobs
+    from ledgerlens.plans import jobs, runs
     from ledgerlens.session import build_session
-    from ledgerlens.sources.json_files import read_transactions_json
     from ledgerlens.sources.tables import wallet_txns
 
     spark = build_session()
     if args.command == "score":
-        raw = read_transactions_json(spark, args.json) if args.json else wallet_txns(spark, args.tables)
-        scores = jobs.wallet_credit_scoring(spark, raw, args.output)
+        if args.json:
+            scores = runs.score_documents(spark, args.json, args.output)
+        else:
+            scores = jobs.wallet_credit_scoring(spark, wallet_txns(spark, args.tables), args.output)
         print(f"scored {scores.count()} wallets into {args.output}")
     else:
         getattr(Q, args.name)(spark, args.tables).write.mode("errorifexists").parquet(args.output)

@@ -32,8 +32,8 @@ def usd_column(type_name: str) -> str:
     return f"{type_name}_total_usd"
 
 
-def wallet_activity(txns: DataFrame, types=TRANSACTION_TYPES) -> DataFrame:
-    """One fused aggregate per wallet over normalised transactions.
+def wallet_activity(txns: DataFrame, types=TRANSACTION_TYPES, keys=("user",)) -> DataFrame:
+    """One fused aggregate per wallet (or per ``keys``) over normalised transactions.
 
     Input columns: ``user``, ``type``, ``timestamp``, ``amountUSD``.  The
     NULL wallet keeps its group here so that type presence can be judged
@@ -50,7 +50,7 @@ def wallet_activity(txns: DataFrame, types=TRANSACTION_TYPES) -> DataFrame:
     ]
     aggs += [F.count(F.when(t == name, F.lit(1))).alias(name) for name in types]
     aggs += [F.sum(F.when(t == name, usd)).alias(usd_column(name)) for name in types]
-    return txns.groupBy("user").agg(*aggs)
+    return txns.groupBy(*keys).agg(*aggs)
 
 
 def type_presence(activity: DataFrame, types=TRANSACTION_TYPES) -> dict[str, bool]:
@@ -130,8 +130,19 @@ def build_wallet_features(txns: DataFrame, types=TRANSACTION_TYPES, fit_scorecar
     ``fit_scorecard`` the presence check and the scorecard's min/max fit run
     as one aggregate.
     """
+    return features_of_activity(reuse(wallet_activity(txns, types)), types, fit_scorecard)
+
+
+def combined_activity(parts: DataFrame, types=TRANSACTION_TYPES) -> DataFrame:
+    """One activity row per wallet from several, each over other transactions of that wallet."""
+    sums = ["transaction_count", "total_volume_usd", *types, *[usd_column(name) for name in types]]
+    merged = {c: F.sum for c in sums} | {"first_transaction_date": F.min, "last_transaction_date": F.max}
+    return parts.groupBy("user").agg(*[merged[c](quote(c)).alias(c) for c in parts.columns if c in merged])
+
+
+def features_of_activity(activity: DataFrame, types=TRANSACTION_TYPES, fit_scorecard: bool = False) -> WalletFeatures:
+    """Features from per-wallet activity (:func:`wallet_activity`), which is read several times."""
     types = tuple(types)
-    activity = reuse(wallet_activity(txns, types))
     if fit_scorecard:
         from ledgerlens.operators.scorecard import fit_presence_and_inputs
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgerlens.config import RISK_BANDS_3
 from ledgerlens.operators.dedup import latest_versions
@@ -73,3 +74,42 @@ def merge_current_scores(new_scores: DataFrame, prior: DataFrame, run_at) -> Dat
         F.when(has_new, F.lit(run_at).cast("timestamp")).otherwise(F.col("old_at")).alias("scored_at"),
         F.when(has_new, F.lit("current")).otherwise(F.lit("history")).alias("source"),
     )
+
+
+def run_score_counts(history: DataFrame) -> DataFrame:
+    """Wallets per run (UTC date and model version) and score; a wallet's latest score in a run counts."""
+    scored = history.filter(F.col("credit_score").isNotNull())
+    once = scored.groupBy(utc_day("scored_at").alias("run_date"), "model_version", "wallet").agg(
+        F.max_by("credit_score", "scored_at").alias("credit_score")
+    )
+    return once.groupBy("run_date", "model_version", "credit_score").agg(F.count(F.lit(1)).alias("wallets"))
+
+
+def score_drift(counts: DataFrame) -> DataFrame:
+    """Each run's mean and median score, and how far its distribution moved since the run before.
+
+    ``shift`` is the largest gap between the two runs' cumulative shares.  The
+    input has one row a run and score, so windows hold runs or scores, never wallets.
+    """
+    run, score = ["run_date", "model_version"], F.col("credit_score")
+    in_order = Window.orderBy(*run)
+    runs = counts.groupBy(*run).agg(
+        F.sum("wallets").alias("n"),
+        (F.sum(score * F.col("wallets")) / F.sum("wallets")).alias("mean_score"),
+        F.percentile(score, F.lit(0.5), F.col("wallets")).alias("median_score"),
+    ).withColumns({"_run": F.row_number().over(in_order), "_n_before": F.lag("n").over(in_order),
+                   "_mean_before": F.lag("mean_score").over(in_order)})
+    placed = counts.join(runs.select(*run, "_run"), run)
+    # Every run's counts stand beside those of the run before, under the later run's number.
+    pairs = placed.select("_run", score, F.col("wallets").alias("now"), F.lit(0).alias("before")).unionByName(
+        placed.select((F.col("_run") + 1).alias("_run"), score, F.lit(0).alias("now"), F.col("wallets").alias("before"))
+    ).groupBy("_run", "credit_score").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+    upto = Window.partitionBy("_run").orderBy("credit_score")
+    gaps = pairs.select("_run", F.sum("now").over(upto).alias("now"), F.sum("before").over(upto).alias("before"))
+    shift = gaps.join(runs.select("_run", "n", "_n_before"), "_run").groupBy("_run").agg(
+        F.max(F.abs(F.col("now") / F.col("n") - F.col("before") / F.col("_n_before"))).alias("shift")
+    )
+    return runs.join(shift, "_run", "left").select(
+        *run, F.col("n").alias("wallets"), "mean_score", "median_score",
+        (F.col("mean_score") - F.col("_mean_before")).alias("mean_change"), "shift",
+    )

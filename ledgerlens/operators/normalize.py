@@ -200,6 +200,12 @@ def normalize_transactions(df: DataFrame, unit: str = "s", keep_other: bool = Fa
     return out.select(*NORMALIZED_COLUMNS)
 
 
+def typed_by_action(txns: DataFrame) -> DataFrame:
+    """Transactions whose type is an action name, in any letter case, with the protocol type of that name."""
+    kinds = [F.when(F.lower("type") == name.lower(), F.lit(name)) for name in TRANSACTION_TYPES]
+    return txns.withColumn("type", F.coalesce(*kinds, F.col("type")))
+
+
 def scoring_input(df: DataFrame, unit: str = "s") -> DataFrame:
     """The four columns wallet features are built from: user, type, timestamp, amountUSD.
 
@@ -208,5 +214,4 @@ def scoring_input(df: DataFrame, unit: str = "s") -> DataFrame:
     out = normalize_transactions(df, unit=unit).select("user", "type", "timestamp", "amountUSD")
     if "type" in flatten_payload(df).columns:
         return out
-    kinds = [F.when(F.lower("type") == name.lower(), F.lit(name)) for name in TRANSACTION_TYPES]
-    return out.withColumn("type", F.coalesce(*kinds, F.col("type")))
+    return typed_by_action(out)

@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 from ledgerlens import __version__
 
 from ledgerlens.config import TRANSACTION_TYPES
-from ledgerlens.operators import activity, dedup, explore, graph, history, models, quality, stats
+from ledgerlens.operators import activity, dedup, explore, exposure, graph, history, models, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
 from ledgerlens.operators.normalize import scoring_input
-from ledgerlens.plans import jobs
+from ledgerlens.plans import jobs, runs
 from ledgerlens.plans.outputs import VersionedOutput
-from ledgerlens.session import join_path, new_run_id, output_root
+from ledgerlens.session import join_path, new_run_id, output_root, reuse
 from ledgerlens.sources import feed as feedsrc
-from ledgerlens.sources.tables import asset_reserves, score_history, table_path, txn_feed, wallet_txns
+from ledgerlens.sources.tables import asset_reserves, reserve_risk, score_history, table_path, txn_feed, wallet_txns
 from ledgerlens.streaming import refresh
 from ledgerlens.streaming.pipeline import FeedPipeline, feed_source
 
@@ -627,3 +627,76 @@ def score_contributions(spark: SparkSession, base_dir: str) -> DataFrame:
 def reserve_daily_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per listed reserve and day: tokens deposited or repaid versus borrowed or redeemed."""
     return activity.reserve_daily_flows(latest_records(spark, base_dir), asset_reserves(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reserves and risk
+
+
+def reserve_values(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """USD supplied and owed per wallet and listed reserve, written for the job ``name`` and read back."""
+    # Movements and prices both read the latest records: keep their few columns once.
+    fields = ["type", "poolId", "amount", "assetPriceUSD", "collateralReserveId", "collateralAmount",
+              "principalReserveId", "principalAmount"]
+    payload = F.struct(*[F.col(f"actionData.{f}").alias(f) for f in fields]).alias("actionData")
+    records = reuse(latest_records(spark, base_dir).select("_id", "userWallet", "timestamp", payload))
+    values = exposure.wallet_reserve_values(records, asset_reserves(spark, base_dir), reserve_risk(spark, base_dir))
+    return jobs.write_tables(spark, {"reserve_values": values}, job_output(spark, name)).read_parquet("reserve_values")
+
+
+def wallet_health_factor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each indebted wallet's threshold-weighted collateral over its debt; below 1 it can be liquidated."""
+    return exposure.health_factors(reserve_values(spark, base_dir, "wallet_health_factor"))
+
+
+def liquidation_stress_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per reserve and price fall: wallets that become liquidatable, and what they owe."""
+    values = reserve_values(spark, base_dir, "liquidation_stress_test")
+    return exposure.price_fall_losses(values, asset_reserves(spark, base_dir))
+
+
+def reserve_utilization_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each listed reserve is lent out at the end of every day."""
+    daily = reuse(exposure.daily_reserve_movements(latest_records(spark, base_dir)))
+    return exposure.reserve_utilization(daily, asset_reserves(spark, base_dir))
+
+
+# ---------------------------------------------------------------- past and recurring runs
+
+MONTHLY_RUNS = [dt.datetime(2023, month, 1, tzinfo=dt.timezone.utc) for month in range(3, 8)]
+
+
+def score_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly runs of March to July 2023, each from only what was stored by then."""
+    return runs.backfill_scores(spark, wallet_txns(spark, base_dir), MONTHLY_RUNS, job_output(spark, "score_backfill"))
+
+
+def scorecard_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per monthly run and risk band: wallets scored, and those liquidated within 30 days.
+
+    The last monthly run is left out: the data end before its 30 days do.
+    """
+    raw, run_ats = wallet_txns(spark, base_dir), MONTHLY_RUNS[:-1]
+    return runs.liquidations_after_scoring(runs.scores_as_of(raw, run_ats), raw, run_ats)
+
+
+def daily_rescoring(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the newly arrived feed into the stored records, then score every wallet address.
+
+    The merged records are written, and rejected messages go to the feed pipeline's quarantine.
+    """
+    return runs.rescore_addresses(spark, transactions_upsert(spark, base_dir), job_output(spark, "daily_rescoring"))
+
+
+def score_drift_by_version(spark: SparkSession, base_dir: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
+    """How the score distribution moves from run to run, up to this run's scores."""
+    new = credit_scores(spark, base_dir).select(
+        F.col("user").alias("wallet"), "credit_score", F.lit(run_at).cast("timestamp").alias("scored_at"),
+        F.lit("new").alias("model_version"),
+    )
+    # A row per run and score, read several times.
+    return history.score_drift(reuse(history.run_score_counts(score_history(spark, base_dir).unionByName(new))))
+
+
+def feed_field_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day and field: in which JSON form messages carry it, so that renamed or retyped fields stand out."""
+    return quality.field_forms(feedsrc.scan_field_forms(txn_feed(spark, base_dir)))

@@ -70,6 +70,14 @@ ASSET_RESERVES = T.StructType(
     ]
 )
 
+RESERVE_RISK = T.StructType(
+    [
+        T.StructField("pool_id", S),
+        T.StructField("collateral_factor_bps", I),
+        T.StructField("liquidation_threshold_bps", I),
+    ]
+)
+
 SCORE_HISTORY = T.StructType(
     [
         T.StructField("wallet", S),
@@ -83,12 +91,10 @@ TABLES = {
     "wallet_txns": WALLET_TXNS,
     "txn_feed": TXN_FEED,
     "asset_reserves": ASSET_RESERVES,
+    "reserve_risk": RESERVE_RISK,
     "score_history": SCORE_HISTORY,
 }
 
-# Column that receives a message body Spark's JSON reader could not parse.
-CORRUPT_COLUMN = "_corrupt_record"
-
 # A feed message as parsed on the JVM.  Every scalar is read as text so that
 # numbers, digit strings and ISO text can be told apart afterwards; the
 # extended-JSON wrappers (_id, createdAt, updatedAt) arrive as their JSON text.
@@ -107,6 +113,5 @@ FEED_MESSAGE = T.StructType(
         T.StructField("__v", S),
         T.StructField("createdAt", S),
         T.StructField("updatedAt", S),
-        T.StructField(CORRUPT_COLUMN, S),
     ]
 )

@@ -41,5 +41,9 @@ def asset_reserves(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "asset_reserves")
 
 
+def reserve_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "reserve_risk")
+
+
 def score_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "score_history")

@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("wallet_txns", "txn_feed", "asset_reserves", "score_history")
+TABLES = ("wallet_txns", "txn_feed", "asset_reserves", "reserve_risk", "score_history")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
