@@ -1,8 +1,8 @@
 """Protocol activity analytics over deduplicated landed records.
 
 Inputs are raw landed records already reduced to their latest version
-(:func:`ledgerlens.operators.dedup.latest_landed_records`).  The reserve
-list is a small dimension: it is broadcast only after a row-count check.
+(:func:`ledgerlens.operators.dedup.latest_landed_records`).  Spark
+picks the join with the reserve list by its size.
 """
 
 from __future__ import annotations
