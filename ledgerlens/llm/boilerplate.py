@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerlens.session import reuse
 
 MAX_RATIO = 0.05
-MIN_PAGES = 10
+MIN_PAGES = 3
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 

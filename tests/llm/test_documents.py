@@ -82,6 +82,15 @@ def test_site_lines_leave_only_where_a_site_repeats_them(spark):
     assert got[98]["text"] is None and got[98]["n_lines"] == 0
 
 
+def test_small_sites_lose_their_repeated_lines_too(spark):
+    rows = [(i, f"http://small.example/{i}", f"<p>own text {i}</p><p>menu</p>" + "<p>twice</p>" * (i < 2)) for i in range(5)]
+    rows += [(10 + i, f"http://middle.example/{i}", f"<p>own text {i}</p>" + "<p>footer</p>" * (i < 4)) for i in range(30)]
+    got = {r["page_id"]: r for r in boilerplate.clean_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("menu" not in got[i]["text"] and f"own text {i}" in got[i]["text"] for i in range(5))
+    assert all("twice" in got[i]["text"] for i in range(2))
+    assert all("footer" not in got[10 + i]["text"] and f"own text {i}" in got[10 + i]["text"] for i in range(30))
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(1)
     rows = [(i, "x" * rng.randint(0, 400), rng.choice("ab"), rng.choice("cd")) for i in range(2000)]
