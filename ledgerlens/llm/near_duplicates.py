@@ -31,8 +31,7 @@ SIMILARITY = 75
 REGISTERS = 128
 BAND = 4
 BASE = 1.001
-MARGIN = 0.125
-SEARCH_MARGIN = 0.08
+MARGIN = 0.15
 CLOSEST = 3
 NODES_PER_PART = 4096
 ROWS_AT_ONCE = 32
@@ -224,7 +223,7 @@ def grouped_documents(documents: DataFrame, percent: int = SIMILARITY) -> DataFr
     links = reuse(_linked(led, sketches, sets, percent))
     for most in (CLOSEST, None):
         groups = reuse(connected_components(links, "a", "b"))
-        pairs = _closest(members, groups, sketches, most, percent / 100 - SEARCH_MARGIN)
+        pairs = _closest(members, groups, sketches, most, percent / 100 - MARGIN)
         links = reuse(links.unionByName(_linked(pairs, sketches, sets, percent)))
     groups = connected_components(links, "a", "b")
 

@@ -128,6 +128,17 @@ def test_components_match_all_pairs(docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({e[2] for e in expected})
 
 
+def test_a_link_just_over_the_limit_is_found_among_many_texts_just_under_it(spark):
+    # Invented words. The first two texts are 75.5 % alike, but only 63 % of their registers
+    # agree, and in every bucket they share one of the others, 60 % alike, is the leader.
+    rng = random.Random(319)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    core = words(300)
+    texts = [" ".join(core + words(48)) for _ in range(2)] + [" ".join(core + words(150)) for _ in range(60)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == {i: 0 if i == 1 else i for i in range(62)}
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     path = tokenization.tokenizer_path()
     library, own = Tokenizer.from_file(path), tokenization.ByteBpe(path, words_kept=50)
