@@ -22,8 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Take out the lines that a source repeats in many documents; documents with nothing left leave."""
-    cleaned = boilerplate.drop_repeated_lines(docs, F.col("source"), F.col("text"))
+    """Leave lines that many documents share in one of them; documents with nothing left leave."""
+    # A source holds many sites, so a line's share of it says little.
+    cleaned = boilerplate.drop_shared_lines(docs, F.col("text"))
     emptied = (F.col("_n_dropped") > 0) & (F.trim("_kept_text") == "")
     text = F.col("_kept_text")
     # n_chars changes only with the text, so rows without such lines stay exactly as they are.

@@ -2,6 +2,9 @@
 
 A line's weight is the share of the site's distinct pages that contain it.
 Menus, licences and footers sit on a large share; content sits on one.
+
+In a collection of many sites no share tells such lines apart, so there a line
+counts as repeated from a fixed number of documents on, and one document keeps it.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from ledgerlens.session import reuse
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3
+MIN_DOCUMENTS = 10
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -28,6 +32,28 @@ def _hashes(lines: Column) -> Column:
     return F.transform(F.filter(lines, lambda x: F.trim(x) != ""), lambda x: F.xxhash64(F.trim(x)))
 
 
+def _line_set(text: Column) -> Column:
+    """The hashes of a text's distinct lines, in order of size."""
+    return F.array_sort(F.array_distinct(_hashes(F.split(text, "\n"))))
+
+
+def _without(named: DataFrame, drops: DataFrame, key: str) -> DataFrame:
+    """``named`` (with ``_text``) without the lines that ``drops`` (``key``, _drop) lists for its key."""
+    lines = F.split("_text", "\n")
+    stays = lambda x: ~F.array_contains("_drop", F.xxhash64(F.trim(x))) | (F.trim(x) == "")
+    kept = F.when(F.col("_drop").isNull(), lines).otherwise(F.filter(lines, stays))
+    size = lambda c: F.coalesce(F.size(c), F.lit(0))
+    return (
+        named.join(drops, key, "left")
+        .withColumn("_kept", kept)
+        .withColumn("_kept_text", F.concat_ws("\n", "_kept"))
+        .withColumn("_kept_text", F.when(F.col("_text").isNotNull(), F.col("_kept_text")))
+        .withColumn("_n_lines", F.when(F.col("_text").isNull(), 0).otherwise(size(lines)))
+        .withColumn("_n_dropped", F.when(F.col("_text").isNull(), 0).otherwise(size(lines) - size("_kept")))
+        .drop("_text", "_drop", "_kept")
+    )
+
+
 def repeated_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """(site, drop): for each site, the hashes of its boilerplate lines.
 
@@ -36,7 +62,7 @@ def repeated_lines(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: in
     pages it has, because each takes that share of all pages; so the list stays
     small.
     """
-    page = pages.select("_site", F.array_sort(F.array_distinct(_hashes(F.split("_text", "\n")))).alias("_lines"))
+    page = pages.select("_site", _line_set(F.col("_text")).alias("_lines"))
     distinct = page.groupBy("_site", F.hash("_lines").alias("_h"), F.xxhash64("_lines").alias("_x")).agg(
         F.first("_lines").alias("_lines")
     )
@@ -68,19 +94,26 @@ def drop_repeated_lines(
     # Written first, so that Spark knows its size: a small list is broadcast and the
     # texts stay in place; with a large one the join can split a site with many pages.
     drops = reuse(repeated_lines(named.select("_site", "_text"), max_ratio, min_pages))
-    lines = F.split("_text", "\n")
-    stays = lambda x: ~F.array_contains("_drop", F.xxhash64(F.trim(x))) | (F.trim(x) == "")
-    kept = F.when(F.col("_drop").isNull(), lines).otherwise(F.filter(lines, stays))
-    size = lambda c: F.coalesce(F.size(c), F.lit(0))
-    return (
-        named.join(drops, "_site", "left")
-        .withColumn("_kept", kept)
-        .withColumn("_kept_text", F.concat_ws("\n", "_kept"))
-        .withColumn("_kept_text", F.when(F.col("_text").isNotNull(), F.col("_kept_text")))
-        .withColumn("_n_lines", F.when(F.col("_text").isNull(), 0).otherwise(size(lines)))
-        .withColumn("_n_dropped", F.when(F.col("_text").isNull(), 0).otherwise(size(lines) - size("_kept")))
-        .drop("_text", "_drop", "_kept")
-    )
+    return _without(named, drops, "_site")
+
+
+def drop_shared_lines(documents: DataFrame, text: Column, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """``documents`` with ``_kept_text``, ``_n_lines`` and ``_n_dropped``, for a collection of many sites.
+
+    A line that at least ``min_documents`` distinct documents contain, whatever
+    share of the collection they are, stays in just one of them (and its exact
+    copies).  That is the same one for all lines of a group of near copies where
+    it has them all, so no passage is lost.  Otherwise as ``drop_repeated_lines``.
+    """
+    named = documents.withColumn("_text", text).withColumn("_page", F.xxhash64(_line_set(F.col("_text"))))
+    pages = reuse(named.groupBy("_page").agg(F.first(_line_set(F.col("_text"))).alias("_lines")))
+    lines = pages.select("_page", F.explode("_lines").alias("_line"))
+    counts = lines.groupBy("_line").agg(F.count(F.lit(1)).alias("_pages"), F.min("_page").alias("_keeper"))
+    shared = reuse(counts.filter(F.col("_pages") >= min_documents).select("_line", "_keeper"))
+    # Listed by document, so no list grows with the collection.
+    drops = lines.join(shared, "_line").filter(F.col("_page") != F.col("_keeper"))
+    drops = reuse(drops.groupBy("_page").agg(F.collect_list("_line").alias("_drop")))
+    return _without(named, drops, "_page").drop("_page")
 
 
 def clean_pages(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

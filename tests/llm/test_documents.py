@@ -10,6 +10,7 @@ import re
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ledgerlens.llm import boilerplate, language, language_model, mixing, near_duplicates, sharding, tokenization, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, taken string"
@@ -91,6 +92,19 @@ def test_small_sites_lose_their_repeated_lines_too(spark):
     assert all("footer" not in got[10 + i]["text"] and f"own text {i}" in got[10 + i]["text"] for i in range(30))
 
 
+def test_a_passage_in_a_small_share_of_a_large_source_stays_once(spark):
+    # Made-up documents: 12 of 1,200 share a passage, 9 share another, and 15 are near copies.
+    rows = [(i, f"own text {i}" + "\nshared passage" * (i % 100 == 0) + "\nrare passage" * (i % 100 == 1 and i < 900)) for i in range(1200)]
+    rows += [(2000 + i, f"long story\nits second part\nedition {i}") for i in range(15)] + [(3000, None), (3001, "")]
+    docs = spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert got.keys() == {r[0] for r in rows} and got[3000] is None and got[3001] == ""
+    assert all(f"own text {i}" in got[i].split("\n") for i in range(1200))
+    having = lambda line: [i for i, t in got.items() if line in (t or "").split("\n")]
+    assert len(having("shared passage")) == 1 and len(having("rare passage")) == 9
+    assert len(having("long story")) == 1 and having("long story") == having("its second part")
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     rng = random.Random(1)
     rows = [(i, "x" * rng.randint(0, 400), rng.choice("ab"), rng.choice("cd")) for i in range(2000)]
