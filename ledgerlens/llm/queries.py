@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import (
     boilerplate,
+    divergence,
     language,
     language_model,
+    merge_rounds,
     mixing,
     near_duplicates,
     near_vectors,
@@ -15,6 +17,7 @@ from ledgerlens.llm import (
     tokenization,
     top_matches,
     toxicity,
+    whitening,
 )
 from ledgerlens.sources.tables import read_table
 
@@ -67,3 +70,18 @@ def near_duplicate_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability under word frequencies and under a hidden Markov model."""
     return language_model.score_texts(read_table(spark, base_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each source's words differ from the other sources of its language, and its most unusual words."""
+    return divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every vector's 32 leading components, uncorrelated and with variance 1."""
+    return whitening.whitened_components(read_table(spark, base_dir, "embeddings"))
+
+
+def ranked_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's count of multilingual tokens, with digests of their ids and of the bytes they decode to."""
+    return merge_rounds.ranked_digests(read_table(spark, base_dir, "documents"))
