@@ -52,17 +52,18 @@ def seconds_between(first: Column | str, last: Column | str) -> Column:
     return (F.unix_micros(_col(last)) - F.unix_micros(_col(first))) / F.lit(1_000_000.0)
 
 
-def parse_event_time(text: Column | str) -> Column:
-    """Event time sent as epoch-second digits or ISO-8601 text with a zone.
+def parse_event_time(text: Column | str, is_number: Column | None = None) -> Column:
+    """Event time sent as epoch seconds or as ISO-8601 text with a zone.
 
-    Digits with or without a minus (a JSON integer's text, or a string) are epoch seconds;
-    an ISO date-time with a zone is that instant; anything else is NULL.
+    Digits are epoch seconds.  A minus before them is accepted only where ``is_number``
+    says that the value was sent as a number, since such text is no string of digits.
+    An ISO date-time with a zone is that instant; anything else is NULL.
     """
     t = _col(text)
     seconds = t.try_cast("long")
     # Beyond these seconds a timestamp's microseconds no longer fit 64 bits.
     fits = F.abs(seconds.cast("double")) < 9.2e12
-    return (
-        F.when(t.rlike(r"^-?[0-9]+\z"), F.timestamp_seconds(F.when(fits, seconds)))
-        .when(t.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(t))
-    )
+    whole = t.rlike(r"^[0-9]+\z")
+    if is_number is not None:
+        whole = whole | (t.rlike(r"^-[0-9]+\z") & is_number)
+    return F.when(whole, F.timestamp_seconds(F.when(fits, seconds))).when(t.rlike(ISO_INSTANT_PATTERN), F.try_to_timestamp(t))

@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 
 from ledgerlens.config import MISSING_TYPE, TRANSACTION_TYPES
 from ledgerlens.functions.extjson import unwrap
+from ledgerlens.functions.names import quote
 from ledgerlens.functions.numbers import lenient_number, usd_value
 from ledgerlens.functions.times import from_epoch_seconds, ntz_to_instant, parse_event_time
+from ledgerlens.sources.payloads import read_payload
 
 # Canonical renames: raw name -> name used by the scoring job.
 CANONICAL_NAMES = {"userWallet": "user", "action": "original_action", "_id": "id"}
@@ -25,11 +27,6 @@ REQUIRED_COLUMNS = ("user", "type", "timestamp", "amount", "assetPriceUSD")
 NORMALIZED_COLUMNS = ("id", "user", "type", "original_action", "timestamp", "amount", "assetPriceUSD", "amountUSD")
 
 
-def quote(name: str) -> str:
-    """Backtick-quote a column name so dots and odd characters are literal."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _leaf_paths(struct: T.StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
     paths: list[tuple[str, ...]] = []
     for field in struct.fields:
@@ -49,27 +46,30 @@ def _path_column(path: tuple[str, ...]) -> Column:
 
 
 def flatten_payload(df: DataFrame, payload: str = "actionData") -> DataFrame:
-    """Lift the fields of struct column ``payload`` to top-level columns.
+    """Lift the fields of column ``payload``, a struct or JSON text, to top-level columns.
 
     Top-level columns keep their order, then the payload leaves follow in
     payload order; nested structs become dotted names such as ``a.b`` and
     arrays stay whole.  A payload field whose name is already taken by a
-    top-level column is skipped, so the top-level value wins.  A missing
+    top-level column, in any letter case, is skipped, so the top-level value
+    wins.  The keys of JSON text are found by reading all of it once.  A missing
     payload column leaves the table as it is.
     """
     if payload not in df.columns:
         return df
+    if isinstance(df.schema[payload].dataType, T.StringType):
+        df = read_payload(df, payload)
     field = df.schema[payload]
     if not isinstance(field.dataType, T.StructType):
         raise TypeError(f"column {payload!r} is {field.dataType.simpleString()}, not a struct")
     top = [c for c in df.columns if c != payload]
-    taken = set(top)
+    taken = {c.lower() for c in top}
     selected = [F.col(quote(c)) for c in top]
     for path in _leaf_paths(field.dataType):
         name = ".".join(path)
-        if name in taken:
+        if name.lower() in taken:
             continue
-        taken.add(name)
+        taken.add(name.lower())
         selected.append(_path_column((payload,) + path).alias(name))
     return df.select(*selected)
 

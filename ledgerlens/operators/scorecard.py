@@ -75,6 +75,15 @@ def scorecard_terms(columns, present_types=None) -> list[Term]:
     return terms
 
 
+def terms_with(liquidation: str | None, deposit: str | None) -> list[Term]:
+    """The scorecard with named columns for the liquidation count and the USD deposited; without one its term is off."""
+    return [
+        *scorecard_terms([name for name, _ in BASE_WEIGHTS])[: len(BASE_WEIGHTS)],
+        Term("LiquidationCall", liquidation, LIQUIDATION_WEIGHT, False, liquidation is not None),
+        Term("log_deposit_total_usd", deposit, DEPOSIT_WEIGHT, True, deposit is not None),
+    ]
+
+
 def active_weights(terms: list[Term]) -> list[tuple[str, float]]:
     """(feature column, weight) of the terms that apply, in scorecard order."""
     return [(t.source or t.name, t.weight) for t in terms if t.active]
@@ -153,15 +162,16 @@ class ScoredWallets:
     raw_stats: tuple
 
 
-def score_features(features: DataFrame, present_types=None, input_stats=None) -> ScoredWallets:
+def score_features(features: DataFrame, present_types=None, input_stats=None, terms: list[Term] | None = None) -> ScoredWallets:
     """Score every wallet of a feature table (one row per wallet).
 
     ``present_types`` are the transaction types seen in the data; leave it
     ``None`` to judge the optional terms by which columns the table has.
     ``input_stats`` are minima and maxima already fitted (see
     :func:`fit_presence_and_inputs`); without them they are fitted here.
+    ``terms`` replaces the choice of terms by column names.
     """
-    terms = scorecard_terms(features.columns, present_types)
+    terms = terms or scorecard_terms(features.columns, present_types)
     inputs = clean_log_inputs(features, terms)
     if input_stats is None:
         input_stats = fit_min_max(inputs, SCORING_INPUTS)

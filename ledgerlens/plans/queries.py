@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlens import __version__
 
 from ledgerlens.config import TRANSACTION_TYPES
-from ledgerlens.operators import activity, dedup, explore, exposure, graph, history, models, quality, stats
+from ledgerlens.operators import activity, dedup, explore, exposure, graph, history, models, open_types, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
@@ -99,6 +99,16 @@ def wallet_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     return feat.wallet_ratios(landed_features(spark, base_dir).table)
 
 
+def open_type_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per wallet and transaction type found in the data: transactions and USD sum, 0 where there are none.
+
+    The same values are written with one row a wallet and two columns a type.
+    """
+    table, columns = open_types.open_features(scoring_input(wallet_txns(spark, base_dir)))
+    out = jobs.write_tables(spark, {"wallet_features": table}, job_output(spark, "open_type_features"))
+    return open_types.rows_by_type(out.read_parquet("wallet_features"), columns)
+
+
 # ---------------------------------------------------------------- scoring
 
 

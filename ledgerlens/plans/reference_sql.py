@@ -479,7 +479,7 @@ def _iso(text: str) -> str:
 
 _TS_TEXT = "json_extract_string(j, '$.timestamp')"
 _EVENT_TS = (
-    f"CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT', 'VARCHAR') AND regexp_full_match({_TS_TEXT}, '-?[0-9]+') "
+    f"CASE WHEN json_type(j, '$.timestamp') IN ('UBIGINT', 'BIGINT') OR regexp_full_match({_TS_TEXT}, '[0-9]+') "
     f"THEN make_timestamp({_TS_TEXT}::BIGINT * 1000000) "
     f"WHEN json_type(j, '$.timestamp') = 'VARCHAR' THEN {_iso(_TS_TEXT)} END"
 )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import RISK_BANDS_3
-from ledgerlens.operators import explore
+from ledgerlens.operators import explore, open_types
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
@@ -122,3 +122,20 @@ def score_export(spark: SparkSession, export: DataFrame, output_root: str) -> Da
     txns = norm.typed_by_action(out.read_parquet("transactions"))
     wf = feat.build_wallet_features(txns, fit_scorecard=True)
     return sc.score_features(wf.table, wf.present_types, wf.input_stats).scores
+
+
+def score_text_export(spark: SparkSession, export: DataFrame, payload: str, output_root: str) -> DataFrame:
+    """Score an export whose payload is JSON text, whatever its keys and transaction types are called.
+
+    Written as one run: the flat transactions with a column for every payload key,
+    the wallet features with columns for every type, and the scores as CSV, which are returned.
+    """
+    out = VersionedOutput(spark, output_root)
+    run = out.start_run()
+    flat = spark.read.parquet(run.write_parquet(norm.flatten_payload(export, payload), "transactions"))
+    table, columns = open_types.open_features(norm.scoring_input(flat))
+    features = spark.read.parquet(run.write_parquet(table, "wallet_features"))
+    scores = sc.score_features(features, terms=open_types.scoring_terms(columns)).scores
+    run.write_csv(scores.orderBy("user"), jobs.SCORES_TABLE)
+    run.commit()
+    return jobs.read_scores(spark, output_root)

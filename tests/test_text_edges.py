@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.numbers import is_number_text, lenient_number
 from ledgerlens.functions.times import parse_event_time
+from ledgerlens.sources.feed import message_columns, parse_messages
+from ledgerlens.sources.schemas import TXN_FEED
 from ledgerlens.plans import queries
 from ledgerlens.plans.outputs import VersionedOutput
 
@@ -18,10 +20,17 @@ def test_a_line_break_after_a_number_makes_it_junk(spark):
     assert [tuple(r) for r in rows.select(lenient_number("x"), is_number_text("x")).collect()] == [(0.0, False), (5.0, True), (0.0, False)]
 
 
-def test_every_integer_is_epoch_seconds(spark):
+def test_every_string_of_digits_is_epoch_seconds(spark):
     rows = spark.createDataFrame([("-86400",), ("1688464800000",), ("0\n",), ("9" * 30,)], "x string")
     got = [r[0] for r in rows.select(F.unix_seconds(parse_event_time("x"))).collect()]
-    assert got == [-86400, 1688464800000, None, None]
+    assert got == [None, 1688464800000, None, None]
+
+
+def test_only_numbers_count_seconds_before_1970(spark):
+    bodies = ['{"timestamp": -5}', '{"timestamp": "-5"}', '{"timestamp": "5"}', '{"timestamp": 5}']
+    feed = spark.createDataFrame([(i, 0, None, b) for i, b in enumerate(bodies)], TXN_FEED)
+    got = message_columns(parse_messages(feed)).select("feed_offset", F.unix_seconds("timestamp")).collect()
+    assert dict(map(tuple, got)) == {0: -5, 1: None, 2: 5, 3: 5}
 
 
 def test_scoring_names_all_columns_that_a_table_lacks(spark, sf0001, tmp_path):
