@@ -8,6 +8,9 @@ error, in one pass.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add, or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -48,43 +51,35 @@ def _interpolate(position: Column, lower_value: Column, upper_value: Column) ->
 def describe_long(long: DataFrame, keys, qs=QUARTILES, accuracy: int = 10_000) -> DataFrame:
     """count, mean, sample std, min, exact quantiles ``_q`` and max of ``value`` per group.
 
-    ``percentile_approx`` brackets each quantile's rank.  Equal values count as
-    one, and only the distinct values inside a bracket are put in order; with the
-    number of values below, that gives their exact ranks.  In small groups the
-    rank sought can be one outside, so each bracket's neighbours are known too.
+    ``percentile_approx`` brackets each quantile's rank.  Only distinct values inside a
+    bracket are told apart; all values between two brackets become one row with their
+    number, least and greatest value, before anything is shuffled.  Running totals over
+    these few rows give exact ranks.  In small groups the rank sought can be one outside
+    its bracket, which is the least or greatest value there.
     """
     v, keys = F.col("value"), list(keys)
     width = 2.0 / accuracy
     edges = [max(0.0, q - width) for q in qs] + [min(1.0, q + width) for q in qs]
-    # A row per group, read several times below.
+    # A row per group; Spark sends it to every task where it is small.
     groups = reuse(long.groupBy(*keys).agg(*_plain_aggs(v), F.percentile_approx(v, edges, accuracy).alias("_edges")))
-    counted = long.filter(v.isNotNull()).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
-    values = counted.join(groups.select(*keys, F.col("count").alias("_all"), "_edges"), keys)
+    values = long.filter(v.isNotNull()).join(groups.select(*keys, F.col("count").alias("_all"), "_edges"), keys)
     low, high = ([F.col("_edges")[k + i] for i in range(len(qs))] for k in (0, len(qs)))
+    inside = reduce(or_, [(v >= a) & (v <= b) for a, b in zip(low, high)])
+    passed = reduce(add, [(v > b).cast("int") for b in high])
+    cells = values.groupBy(*keys, F.when(inside, v).alias("_value"), F.when(~inside, passed).alias("_gap")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(v).alias("_least"), F.max(v).alias("_most"), F.max("_all").alias("_all")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_least").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = cells.withColumn("_upto", F.sum("_n").over(in_order))
 
-    around = [F.max("_all").alias("_all")]
-    for i in range(len(qs)):
-        around += [
-            F.sum(F.when(v < low[i], F.col("_n")).otherwise(0)).alias(f"_below{i}"),
-            F.max(F.when(v < low[i], v)).alias(f"_before{i}"),
-            F.min(F.when(v > high[i], v)).alias(f"_after{i}"),
-        ]
-    inside = F.array_compact(F.array(*[F.when((v >= low[i]) & (v <= high[i]), F.lit(i)) for i in range(len(qs))]))
-    in_order = Window.partitionBy(*keys, "_i").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = values.select(*keys, "value", "_n", F.explode(inside).alias("_i")).withColumn("_upto", F.sum("_n").over(in_order))
-    placed = ranked.join(values.groupBy(*keys).agg(*around), keys)
+    def at(rank: Column) -> Column:
+        first = F.col("_upto") - F.col("_n")
+        return F.max(F.when((rank >= first) & (rank < F.col("_upto")), F.when(rank == first, F.col("_least")).otherwise(F.col("_most"))))
 
     position = [F.lit(float(q)) * (F.col("_all") - 1) for q in qs]
-    found = [F.max("_all").alias("_all")]
-    for i in range(len(qs)):
-        upto = F.col(f"_below{i}") + F.col("_upto")
-        at = lambda rank: F.max(F.when((F.col("_i") == i) & (rank >= upto - F.col("_n")) & (rank < upto), v))
-        found += [
-            F.coalesce(at(F.floor(position[i])), F.max(f"_before{i}")).alias(f"_lower{i}"),
-            F.coalesce(at(F.ceil(position[i])), F.max(f"_after{i}")).alias(f"_upper{i}"),
-        ]
-    exact = placed.groupBy(*keys).agg(*found).select(
-        *keys, F.array(*[_interpolate(position[i], F.col(f"_lower{i}"), F.col(f"_upper{i}")) for i in range(len(qs))]).alias("_q")
+    found = [at(side(p)).alias(f"{name}{i}") for i, p in enumerate(position) for side, name in ((F.floor, "_lower"), (F.ceil, "_upper"))]
+    exact = ranked.groupBy(*keys).agg(F.max("_all").alias("_all"), *found).select(
+        *keys, F.array(*[_interpolate(p, F.col(f"_lower{i}"), F.col(f"_upper{i}")) for i, p in enumerate(position)]).alias("_q")
     )
     return groups.drop("_edges").join(exact, keys, "left")
 
@@ -124,38 +119,32 @@ def label_bands(score: Column, bands, close_last: bool) -> Column:
     return expr
 
 
-def band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
-    """describe() of each column within each score band; empty bands give no rows."""
-    labelled = scored.withColumn("band", label_bands(F.col("credit_score"), bands, close_last=False)).filter(
-        F.col("band").isNotNull()
-    )
-    out = describe_long(_long(labelled, columns, ids=("band",)), ["band", "feature"])
-    return _split_quartiles(out, ["band", "feature"])
-
+def band_profiles(scored: DataFrame, columns, dates=(), bands=PROFILE_BANDS) -> tuple[DataFrame, DataFrame]:
+    """describe() of each numeric column, and of each timestamp column, within each score band.
 
-def band_date_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
-    """count, mean, min, exact quartiles and max of timestamp columns per band."""
+    Both tables come from one pass; empty bands give no rows.  Timestamps have no std.
+    """
     labelled = scored.withColumn("band", label_bands(F.col("credit_score"), bands, close_last=False)).filter(
         F.col("band").isNotNull()
     )
-    long = labelled.select("band", *[F.unix_micros(quote(c)).cast("double").alias(c) for c in columns]).unpivot(
-        ["band"], list(columns), "feature", "value"
-    )
-    described = describe_long(long, ["band", "feature"])
-    out = described.select(
-        "band", "feature", "count", F.col("mean").alias("_mean"), F.col("min").cast("long").alias("_min"), "_q",
-        F.col("max").cast("long").alias("_max"),
+    as_micros = {c: F.unix_micros(quote(c)) for c in dates}
+    described = reuse(describe_long(_long(labelled.withColumns(as_micros), [*columns, *dates], ids=("band",)), ["band", "feature"]))
+    numbers = _split_quartiles(described.filter(~F.col("feature").isin(*dates)), ["band", "feature"])
+    as_time = lambda c: F.timestamp_micros(F.round(c).cast("long"))
+    times = _split_quartiles(described.filter(F.col("feature").isin(*dates)), ["band", "feature"]).select(
+        "band", "feature", "count", *[as_time(F.col(c)).alias(c) for c in ("mean", "min", "p25", "p50", "p75", "max")]
     )
+    return numbers, times
 
-    def as_ts(c: Column) -> Column:
-        return F.timestamp_micros(F.round(c).cast("long"))
 
-    return out.select(
-        "band", "feature", "count",
-        as_ts(F.col("_mean")).alias("mean"), F.timestamp_micros("_min").alias("min"),
-        as_ts(F.col("_q")[0]).alias("p25"), as_ts(F.col("_q")[1]).alias("p50"), as_ts(F.col("_q")[2]).alias("p75"),
-        F.timestamp_micros("_max").alias("max"),
-    )
+def band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
+    """describe() of each numeric column within each score band."""
+    return band_profiles(scored, columns, bands=bands)[0]
+
+
+def band_date_profile(scored: DataFrame, columns, bands=PROFILE_BANDS) -> DataFrame:
+    """count, mean, min, exact quartiles and max of timestamp columns within each score band."""
+    return band_profiles(scored, (), columns, bands)[1]
 
 
 def approx_band_profile(scored: DataFrame, columns, bands=PROFILE_BANDS, accuracy: int = 10_000) -> DataFrame:
