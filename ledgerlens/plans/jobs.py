@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import TRANSACTION_TYPES
-from ledgerlens.operators import dedup, history, stats
+from ledgerlens.operators import audience, dedup, history, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import scorecard as sc
 from ledgerlens.operators.normalize import scoring_input
@@ -46,13 +46,14 @@ def report_tables(scored_features: DataFrame) -> dict[str, DataFrame]:
     """The analysis report as tables, all from the scored feature table."""
     scores = scored_features.select("user", "credit_score")
     numeric = [c for c in scored_features.columns if c not in ("user", *DATE_COLUMNS)]
+    profile, date_profile = stats.band_profiles(scored_features, numeric, DATE_COLUMNS)
     return {
         "overview": stats.score_overview(scores),
         "histogram": stats.score_histogram(scores),
         "risk_bands_3": stats.risk_bands_3(scores),
         "risk_bands_4": stats.risk_bands_4(scores),
-        "band_profile": stats.band_profile(scored_features, numeric),
-        "band_date_profile": stats.band_date_profile(scored_features, DATE_COLUMNS),
+        "band_profile": profile,
+        "band_date_profile": date_profile,
     }
 
 
@@ -210,3 +211,17 @@ def write_tables(spark: SparkSession, tables: dict[str, DataFrame], output_root:
             future.result()
     run.commit()
     return out
+
+
+def write_daily_wallets(spark: SparkSession, activity: DataFrame, output_root: str) -> DataFrame:
+    """Write each wallet's number and every day's wallets as bitmaps; returns the bitmaps.
+
+    ``activity`` holds (user, day) rows.  Counts of different wallets in any period come
+    from the bitmaps alone.
+    """
+    out = VersionedOutput(spark, output_root)
+    run = out.start_run()
+    numbers = spark.read.parquet(run.write_parquet(audience.number_wallets(activity), "wallet_numbers"))
+    run.write_parquet(audience.daily_bitmaps(activity, numbers), "daily_wallets")
+    run.commit()
+    return out.read_parquet("daily_wallets")

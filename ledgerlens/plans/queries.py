@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlens import __version__
 
 from ledgerlens.config import TRANSACTION_TYPES
-from ledgerlens.operators import activity, dedup, explore, exposure, graph, history, models, open_types, quality, stats
+from ledgerlens.functions.times import utc_day
+from ledgerlens.operators import activity, audience, dedup, explore, exposure, graph, history, models, open_types, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
@@ -329,6 +330,14 @@ def approx_distinct_wallets_daily(spark: SparkSession, base_dir: str) -> DataFra
     return activity.approx_distinct_wallets_daily(wallet_txns(spark, base_dir))
 
 
+def active_wallets_rolling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day: different wallets on it, in the 7 and 30 days that end with it, and so far."""
+    raw = wallet_txns(spark, base_dir)
+    dated = raw.filter(F.col("userWallet").isNotNull() & F.col("timestamp").isNotNull())
+    days = dated.select(F.col("userWallet").alias("user"), utc_day(norm.event_time(raw)).alias("day"))
+    return audience.rolling_wallets(jobs.write_daily_wallets(spark, days, job_output(spark, "active_wallets_rolling")))
+
+
 def malformed_amounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.malformed_numbers(wallet_txns(spark, base_dir))
 
@@ -361,10 +370,8 @@ def band_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     both tables are written, and the numeric one is returned.
     """
     scored = scored_features(spark, base_dir)
-    tables = {
-        "band_profile": stats.band_profile(scored, profile_columns(scored)),
-        "band_date_profile": stats.band_date_profile(scored, jobs.DATE_COLUMNS),
-    }
+    profile, date_profile = stats.band_profiles(scored, profile_columns(scored), jobs.DATE_COLUMNS)
+    tables = {"band_profile": profile, "band_date_profile": date_profile}
     return jobs.write_tables(spark, tables, job_output(spark, "band_profile")).read_parquet("band_profile")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ledgerlens.plans.reference_sql import TX
+from ledgerlens.plans.reference_sql import TX, epoch_ts
 
 # Every wallet with every type that occurs among real wallets.
 OPEN_TYPE_FEATURES = f"""WITH {TX.strip()},
@@ -11,6 +11,15 @@ SELECT w.u AS "user", t.type, count(k.u)::BIGINT AS transactions, coalesce(sum(k
 FROM (SELECT DISTINCT u FROM kept) w CROSS JOIN (SELECT DISTINCT type FROM kept) t
 LEFT JOIN kept k ON k.u = w.u AND k.type = t.type GROUP BY w.u, t.type"""
 
+_days_back = lambda days: f"(SELECT count(DISTINCT u)::BIGINT FROM active WHERE d > day - {days} AND d <= day)"
+ACTIVE_WALLETS_ROLLING = f"""WITH active AS (
+  SELECT DISTINCT userWallet AS u, {epoch_ts('"timestamp"')}::DATE AS d FROM wallet_txns
+  WHERE userWallet IS NOT NULL AND "timestamp" IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS day FROM active)
+SELECT day, {_days_back(1)} AS wallets_1d, {_days_back(7)} AS wallets_7d, {_days_back(30)} AS wallets_30d,
+       {_days_back(100_000)} AS wallets_so_far FROM days"""
+
 WALLET_SQL: dict[str, str] = {
     "open_type_features": OPEN_TYPE_FEATURES,
+    "active_wallets_rolling": ACTIVE_WALLETS_ROLLING,
 }
