@@ -233,3 +233,33 @@ def term_contributions(scored: ScoredWallets) -> DataFrame:
     raw = raw_score_column(scored.terms)
     score = rescale_to_score(raw, *scored.raw_stats)
     return scored.scaled.select("user", score.alias("credit_score"), raw.alias("raw_score"), *parts)
+
+
+@dataclass(frozen=True)
+class Scale:
+    """What scores are measured against: types that occur, and the range of each input and of the raw score."""
+
+    present: dict[str, bool]
+    inputs: dict[str, tuple[float | None, float | None]]
+    raw: tuple[float | None, float | None]
+
+    def score(self, features: DataFrame) -> Column:
+        """A wallet's score on this scale, whatever other wallets do.  Only the score itself is limited to 0..1000."""
+        terms = [t for t in scorecard_terms(features.columns, {t for t, found in self.present.items() if found}) if t.active]
+        raw = reduce(add, [min_max_scaled(_input_column(t), *self.inputs[t.name]) * F.lit(t.weight) for t in terms])
+        place = F.greatest(F.lit(0.0), F.least(F.lit(1.0), min_max_scaled(raw, *self.raw)))
+        return F.floor(place * F.lit(float(SCORE_MAX))).cast("int")
+
+    def to_rows(self) -> list[tuple]:
+        """(part, name, lo, hi) rows, for storing."""
+        types = [("type", name, float(found), None) for name, found in self.present.items()]
+        return [*types, *[("input", name, lo, hi) for name, (lo, hi) in self.inputs.items()], ("raw", "raw_score", *self.raw)]
+
+    @classmethod
+    def from_rows(cls, rows) -> Scale:
+        by_part = lambda part: {row["name"]: row for row in rows if row["part"] == part}
+        ranges = lambda part: {name: (row["lo"], row["hi"]) for name, row in by_part(part).items()}
+        return cls({name: bool(row["lo"]) for name, row in by_part("type").items()}, ranges("input"), ranges("raw")["raw_score"])
+
+
+SCALE_SCHEMA = "part string, name string, lo double, hi double"

@@ -26,8 +26,8 @@ from ledgerlens.plans.outputs import VersionedOutput
 from ledgerlens.session import join_path, new_run_id, output_root, reuse
 from ledgerlens.sources import feed as feedsrc
 from ledgerlens.sources.tables import asset_reserves, reserve_risk, score_history, table_path, txn_feed, wallet_txns
-from ledgerlens.streaming import refresh
 from ledgerlens.streaming.pipeline import FeedPipeline, feed_source
+from ledgerlens.streaming.wallets import WalletTables
 
 
 # ---------------------------------------------------------------- building blocks
@@ -592,21 +592,12 @@ def transactions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_feature_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored wallet totals refreshed with the feed, recomputing touched wallets only."""
-    landed_all = dedup.landed_record_view(wallet_txns(spark, base_dir))
-    landed = dedup.latest_versions(landed_all, "id", "updated_at")
-    out = VersionedOutput(spark, job_output(spark, "incremental_feature_refresh"))
-    first = out.start_run()
-    first.write_parquet(refresh.record_totals(landed), "wallet_totals")
-    first.commit()
-    stored = out.read_parquet("wallet_totals")
-    feed = run_feed_pipeline(spark, base_dir, "incremental_feature_refresh_feed").record_table()
-    merged = dedup.upsert_records(landed_all, feed)
-    refreshed = refresh.refresh_totals(stored, landed, merged, feed.select("id").distinct())
-    second = out.start_run()
-    second.write_parquet(refreshed, "wallet_totals")
-    second.commit()
-    return out.read_parquet("wallet_totals")
+    """Stored wallet totals kept current with the feed: only wallets with new or changed records are refreshed."""
+    totals = lambda activity: feat.wallet_totals(feat.finish_features(activity, None))
+    tables = WalletTables(spark, join_path(job_output(spark, "incremental_feature_refresh"), new_run_id()), totals)
+    tables.start(dedup.landed_record_view(wallet_txns(spark, base_dir)))
+    tables.run(*feed_source(table_path(base_dir, "txn_feed")))
+    return tables.results()
 
 
 # ---------------------------------------------------------------- learned models
@@ -704,6 +695,14 @@ def daily_rescoring(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.rescore_addresses(spark, transactions_upsert(spark, base_dir), job_output(spark, "daily_rescoring"))
 
 
+def live_credit_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every wallet address's score after following the whole feed, on the scale of the landed records."""
+    root = join_path(job_output(spark, "live_credit_scores"), new_run_id())
+    scores = runs.live_scores(spark, wallet_txns(spark, base_dir), root)
+    scores.run(*feed_source(table_path(base_dir, "txn_feed")))
+    return scores.results().withColumnRenamed("user", "wallet")
+
+
 def score_drift_by_version(spark: SparkSession, base_dir: str, run_at: dt.datetime = RUN_AT) -> DataFrame:
     """How the score distribution moves from run to run, up to this run's scores."""
     new = credit_scores(spark, base_dir).select(

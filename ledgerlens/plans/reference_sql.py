@@ -560,7 +560,7 @@ FROM latest WHERE ts IS NOT NULL GROUP BY 1, 2"""
 STREAMING_LIQUIDATION_ALERTS = f"""WITH {CHECKED.strip()}
 SELECT id, u AS "user", liquidator, ts, row_number() OVER (PARTITION BY u ORDER BY ts, id)::BIGINT AS nth
 FROM latest WHERE type = 'LiquidationCall' AND u IS NOT NULL AND ts IS NOT NULL"""
-_UPSERT = f"""{CHECKED},
+UPSERTED = f"""{CHECKED},
 landed AS (
   SELECT _id AS id, userWallet AS u, coalesce(actionData['type'], 'nan') AS type, {epoch_ts('"timestamp"')} AS ts,
          {usd(num("actionData['amount']"), num("actionData['assetPriceUSD']"))} AS usd, __v AS version,
@@ -572,9 +572,9 @@ both_sides AS (
 merged AS (
   SELECT * FROM both_sides
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, (source = 'feed') DESC, feed_offset) = 1)"""
-TRANSACTIONS_UPSERT = f"""WITH {_UPSERT.strip()}
+TRANSACTIONS_UPSERT = f"""WITH {UPSERTED.strip()}
 SELECT id, u AS "user", type, ts AS "timestamp", usd AS amountUSD, version, updated_at, source FROM merged"""
-INCREMENTAL_FEATURE_REFRESH = f"""WITH {_UPSERT.strip()}
+INCREMENTAL_FEATURE_REFRESH = f"""WITH {UPSERTED.strip()}
 SELECT u AS "user", count(*)::BIGINT AS transaction_count, min(ts) AS first_transaction_date,
        max(ts) AS last_transaction_date, coalesce(sum(usd), 0.0) AS total_volume_usd,
        coalesce(((epoch_us(max(ts)) - epoch_us(min(ts))) // 86400000000)::BIGINT, 0) AS wallet_age_days

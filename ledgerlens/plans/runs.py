@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.config import RISK_BANDS_3
-from ledgerlens.operators import explore, open_types
+from ledgerlens.operators import dedup, explore, open_types
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
@@ -19,6 +19,7 @@ from ledgerlens.plans import jobs
 from ledgerlens.plans.outputs import VersionedOutput
 from ledgerlens.session import join_path, reuse
 from ledgerlens.sources.json_files import read_transactions_json
+from ledgerlens.streaming.wallets import WalletTables
 
 HISTORY_TABLE = "score_history"
 
@@ -139,3 +140,27 @@ def score_text_export(spark: SparkSession, export: DataFrame, payload: str, outp
     run.write_csv(scores.orderBy("user"), jobs.SCORES_TABLE)
     run.commit()
     return jobs.read_scores(spark, output_root)
+
+
+def stored_scale(spark: SparkSession, raw: DataFrame, output_root: str) -> sc.Scale:
+    """The scale of scores over these records: fitted and written by the first run, read back by every run."""
+    out = VersionedOutput(spark, output_root)
+    if out.latest_run() is None:
+        wf = feat.build_wallet_features(norm.scoring_input(raw), fit_scorecard=True)
+        scored = sc.score_features(wf.table, wf.present_types, wf.input_stats)
+        scale = sc.Scale(wf.present, scored.input_stats, scored.raw_stats)
+        jobs.write_tables(spark, {"scale": spark.createDataFrame(scale.to_rows(), sc.SCALE_SCHEMA)}, output_root)
+    return sc.Scale.from_rows(out.read_parquet("scale").collect())
+
+
+def live_scores(spark: SparkSession, raw: DataFrame, output_root: str) -> WalletTables:
+    """Scores of all wallet addresses, ready to follow the feed on a scale that never changes."""
+    scale = stored_scale(spark, raw, join_path(output_root, "scale"))
+
+    def score(activity: DataFrame) -> DataFrame:
+        features = feat.finish_features(activity, scale.present)
+        return features.select("user", scale.score(features).alias("credit_score"))
+
+    tables = WalletTables(spark, join_path(output_root, "wallets"), score, canonical_wallet)
+    tables.start(dedup.landed_record_view(raw))
+    return tables

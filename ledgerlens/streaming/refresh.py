@@ -1,10 +1,6 @@
-"""Incremental refresh of stored per-wallet totals from new feed records.
+"""Per-wallet totals over records, as one full computation.
 
-Only wallets whose records change are recomputed: the wallets of every id
-the feed touches, under both its old and its new version (a new version
-may move an id to another wallet).  Their fresh totals replace the stored
-rows; every other stored row is kept as it is.  The result equals a full
-recomputation over the merged records.
+:class:`ledgerlens.streaming.wallets.WalletTables` keeps the same totals current.
 """
 
 from __future__ import annotations
@@ -27,18 +23,3 @@ def record_totals(records: DataFrame) -> DataFrame:
     )
     age = F.coalesce(whole_days_between("first_transaction_date", "last_transaction_date"), F.lit(0).cast("long"))
     return agg.withColumn("wallet_age_days", age).select(*TOTALS_COLUMNS)
-
-
-def refresh_totals(stored: DataFrame, before: DataFrame, after: DataFrame, changed_ids: DataFrame) -> DataFrame:
-    """Stored totals with the wallets of ``changed_ids`` recomputed from ``after``.
-
-    ``before`` and ``after`` are the record sets (one row per id) before and
-    after the merge; ``changed_ids`` holds the ids the new records touch.
-    """
-    def wallets_of(records: DataFrame) -> DataFrame:
-        return records.join(changed_ids, "id", "left_semi").filter(F.col("user").isNotNull()).select("user")
-
-    affected = wallets_of(before).unionByName(wallets_of(after)).distinct()
-    fresh = record_totals(after.join(affected, "user", "left_semi"))
-    kept = stored.join(affected, "user", "left_anti")
-    return kept.unionByName(fresh)
