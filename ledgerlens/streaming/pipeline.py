@@ -6,8 +6,8 @@ micro-batch in ``foreachBatch``:
 1. validate every message; rejected ones go to the quarantine table with
    their offset and reason;
 2. accepted records are reduced to one per (id, updated_at) - the
-   smallest feed offset wins - and records already committed by earlier
-   batches are dropped, so redeliveries never repeat;
+   smallest feed offset wins, also over earlier batches, since files may
+   arrive out of order - so redeliveries never repeat;
 3. only the wallets, event days and liquidated wallets that the batch
    touches are recomputed (from the latest version of every id) and
    appended to changelog tables;
@@ -66,6 +66,12 @@ def latest_per_id(records: DataFrame) -> DataFrame:
     return latest_versions(records.withColumn("__order", order), "id", "__order").drop("__order")
 
 
+def first_copies(records: DataFrame) -> DataFrame:
+    """Each (id, updated_at) once: the copy with the smallest feed offset."""
+    keyed = records.withColumns({"__k": F.struct("id", "updated_at"), "__o": -F.col("feed_offset")})
+    return latest_versions(keyed, "__k", "__o").select(*RECORD_COLUMNS)
+
+
 def wallet_totals(records: DataFrame) -> DataFrame:
     return records.filter(F.col("user").isNotNull()).groupBy("user").agg(
         F.count(F.lit(1)).alias("transaction_count"),
@@ -133,12 +139,10 @@ class FeedPipeline:
             feedsrc.iso_instant(F.col("updated_at_text")).alias("updated_at"),
             *[c for c in RECORD_COLUMNS if c not in ("id", "updated_at")],
         )
-        first_copy = F.struct((-F.col("feed_offset")).alias("neg_offset"))
-        once = latest_versions(accepted.withColumn("__k", F.struct("id", "updated_at")).withColumn("__o", first_copy), "__k", "__o")
-        once = once.select(*RECORD_COLUMNS)
-        prior = self.records.rows(self.log, before_batch=batch_id).select(*RECORD_COLUMNS)
-        seen = prior.select(F.col("id").alias("p_id"), F.col("updated_at").alias("p_at"))
-        new = once.join(seen, (F.col("id") == F.col("p_id")) & F.col("updated_at").eqNullSafe(F.col("p_at")), "left_anti")
+        prior = self._committed_records(before_batch=batch_id)
+        seen = prior.select(F.col("id").alias("p_id"), F.col("updated_at").alias("p_at"), F.col("feed_offset").alias("p_offset"))
+        same = (F.col("id") == F.col("p_id")) & F.col("updated_at").eqNullSafe(F.col("p_at")) & (F.col("feed_offset") >= F.col("p_offset"))
+        new = first_copies(accepted).join(seen, same, "left_anti")
         new = new.persist()
         try:
             self.records.write(new, batch_id, attempt)
@@ -148,7 +152,7 @@ class FeedPipeline:
             new.unpersist()
 
     def _refresh(self, prior: DataFrame, new: DataFrame, batch_id: int, attempt: str) -> None:
-        everything = prior.unionByName(new)
+        everything = first_copies(prior.unionByName(new))
         touched = everything.join(new.select("id").distinct(), "id", "left_semi").persist()
         try:
             self._refresh_from(everything, touched, new, batch_id, attempt)
@@ -211,8 +215,11 @@ class FeedPipeline:
 
     # ------------------------------------------------------------ readers
 
+    def _committed_records(self, before_batch: int | None = None) -> DataFrame:
+        return first_copies(self.records.rows(self.log, before_batch).select(*RECORD_COLUMNS))
+
     def record_table(self) -> DataFrame:
-        return self.records.rows(self.log).select(*RECORD_COLUMNS)
+        return self._committed_records()
 
     def quarantine_table(self) -> DataFrame:
         return self.quarantine.rows(self.log).select(*QUARANTINE.fieldNames())

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.sources import feed as feedsrc
+from ledgerlens.sources.schemas import TXN_FEED
 from ledgerlens.sources.tables import txn_feed
 from ledgerlens.streaming.pipeline import FeedPipeline, feed_source
 
@@ -139,3 +140,14 @@ def test_daily_volume_and_alerts_match(spark, sf0001, streamed):
 def test_feed_source_of_single_file():
     assert feed_source("/data/sf/txn_feed.parquet") == ("/data/sf", "txn_feed.parquet")
     assert feed_source("hdfs://cluster/lending/txn_feed.parquet") == ("hdfs://cluster/lending/txn_feed.parquet", "*.parquet")
+
+
+def test_the_first_copy_stays_when_files_come_out_of_order(spark, tmp_path):
+    # Made-up messages: one version of a record in two copies that differ, the earlier one delivered last.
+    body = ('{{"_id": "r", "userWallet": "0xa", "timestamp": 5, "action": "deposit", "updatedAt": "2023-07-01T00:00:00Z",'
+            ' "actionData": {{"type": "Deposit", "amount": {}, "assetPriceUSD": 1}}}}')
+    pipeline = FeedPipeline(spark, str(tmp_path))
+    for batch, (offset, amount) in enumerate([(7, 70), (3, 30), (9, 90)]):
+        pipeline.process_batch(spark.createDataFrame([(offset, 0, None, body.format(amount))], TXN_FEED), batch)
+    assert [(r["feed_offset"], r["amount"]) for r in pipeline.record_table().collect()] == [(3, 30.0)]
+    assert [r["total_volume_usd"] for r in pipeline.wallet_totals().collect()] == [30.0]
