@@ -198,8 +198,7 @@ class FeedPipeline:
     # ------------------------------------------------------------ running
 
     def stream(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
-        reader = self.spark.readStream.schema(TXN_FEED).option("pathGlobFilter", file_glob)
-        return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+        return feed_stream(self.spark, source_dir, file_glob, max_files_per_trigger)
 
     def run(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH, timeout_s: int | None = None):
         """Process everything available now, then stop; resumes from the checkpoint."""
@@ -237,6 +236,18 @@ class FeedPipeline:
         return self.emitted.rows(self.log).select(*EMITTED.fieldNames())
 
 
+def feed_stream(spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The feed's messages as a stream of files, so many to a batch.
+
+    A plain path must be a folder.  A URI may also name a single file, so it is turned
+    into a pattern that only it matches: patterns take either.
+    """
+    if "://" in source_dir:
+        source_dir = f"{source_dir[:-1]}[{source_dir[-1]}]"
+    reader = spark.readStream.schema(TXN_FEED).option("pathGlobFilter", file_glob)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+
+
 def feed_source(table_path: str) -> tuple[str, str]:
     """(folder, file pattern) for streaming a table stored as one file or a folder.
 

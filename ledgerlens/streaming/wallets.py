@@ -19,9 +19,8 @@ from ledgerlens.operators.dedup import latest_versions
 from ledgerlens.operators.features import combined_activity, wallet_activity
 from ledgerlens.session import join_path, new_run_id, reuse
 from ledgerlens.sources import feed as feedsrc
-from ledgerlens.sources.schemas import TXN_FEED
 from ledgerlens.streaming.buckets import BucketedTables
-from ledgerlens.streaming.pipeline import FILES_PER_BATCH, QUARANTINE, RECORD
+from ledgerlens.streaming.pipeline import FILES_PER_BATCH, QUARANTINE, RECORD, feed_stream
 
 BUCKETS = 32
 RECORD_FIELDS = ("id", "updated_at", "feed_offset", "user", "type", "timestamp", "amountUSD")
@@ -110,9 +109,8 @@ class WalletTables:
 
     def run(self, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int = FILES_PER_BATCH) -> None:
         """Follow the feed up to what is there now; a later run goes on where this one ended or stopped."""
-        messages = self.spark.readStream.schema(TXN_FEED).option("pathGlobFilter", file_glob)
         query = (
-            messages.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+            feed_stream(self.spark, source_dir, file_glob, max_files_per_trigger)
             .writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", join_path(self.root, "_stream_checkpoint"))
             .trigger(availableNow=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerlens.sources import feed as feedsrc
 from ledgerlens.sources.schemas import TXN_FEED
 from ledgerlens.sources.tables import txn_feed
-from ledgerlens.streaming.pipeline import FeedPipeline, feed_source
+from ledgerlens.streaming.pipeline import FeedPipeline, feed_source, feed_stream
 
 
 def split_feed(spark, base_dir, parts=3) -> str:
@@ -151,3 +151,13 @@ def test_the_first_copy_stays_when_files_come_out_of_order(spark, tmp_path):
         pipeline.process_batch(spark.createDataFrame([(offset, 0, None, body.format(amount))], TXN_FEED), batch)
     assert [(r["feed_offset"], r["amount"]) for r in pipeline.record_table().collect()] == [(3, 30.0)]
     assert [r["total_volume_usd"] for r in pipeline.wallet_totals().collect()] == [30.0]
+
+
+def test_tables_named_by_a_uri_stream_as_file_and_as_folder(spark, tmp_path):
+    rows = spark.createDataFrame([(i, 0, None, "x") for i in range(5)], TXN_FEED)
+    rows.coalesce(1).write.parquet(str(tmp_path / "feed.parquet"))
+    part = next((tmp_path / "feed.parquet").glob("part-*.parquet"))
+    for i, path in enumerate((tmp_path / "feed.parquet", part)):
+        query = feed_stream(spark, *feed_source(f"file://{path}")).writeStream.format("memory").queryName(f"feed_{i}").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table(f"feed_{i}").count() == 5
