@@ -16,7 +16,7 @@ from ledgerlens import __version__
 
 from ledgerlens.config import TRANSACTION_TYPES
 from ledgerlens.functions.times import utc_day
-from ledgerlens.operators import activity, audience, dedup, explore, exposure, graph, history, models, open_types, quality, stats
+from ledgerlens.operators import activity, audience, dedup, explore, exposure, frequent, graph, history, models, open_types, profiles, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
@@ -274,6 +274,22 @@ def transaction_exploration(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.read_parquet("profile")
 
 
+def monthly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month and column of the normalised transactions: fill, distinct values and quartiles, estimated.
+
+    Daily sketches are written, and the months are merged from them alone.
+    """
+    txns = normalized_transactions(spark, base_dir)
+    daily = profiles.daily_profiles(txns, utc_day("timestamp"))
+    stored = jobs.write_tables(spark, {"daily_profiles": daily}, job_output(spark, "monthly_profile")).read_parquet("daily_profiles")
+    return profiles.merged_profile(stored, F.trunc("day", "month").alias("month"))
+
+
+def busiest_wallets(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` wallets with most transaction rows, found without counting every wallet."""
+    return frequent.most_frequent(wallet_txns(spark, base_dir), "userWallet", k).withColumnRenamed("value", "user")
+
+
 # ---------------------------------------------------------------- deduplicated activity
 
 

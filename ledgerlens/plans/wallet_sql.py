@@ -21,6 +21,9 @@ days AS (SELECT unnest(generate_series(min(d), max(d), INTERVAL 1 DAY))::DATE AS
 SELECT day, {_days_back(1)} AS wallets_1d, {_days_back(7)} AS wallets_7d, {_days_back(30)} AS wallets_30d,
        {_days_back(100_000)} AS wallets_so_far FROM days"""
 
+BUSIEST_WALLETS = """SELECT row_number() OVER (ORDER BY count(*) DESC, userWallet)::INTEGER AS rank, userWallet AS "user", count(*)::BIGINT AS rows
+FROM wallet_txns WHERE userWallet IS NOT NULL GROUP BY userWallet ORDER BY rank LIMIT 100"""
+
 # Landed and fed records, each in its latest version, under one spelling of every address.
 _ADDRESSED = """
 txv AS (SELECT lower(regexp_replace(u, '^\\s+|\\s+$', '', 'g')) AS u, type, ts, usd FROM merged)"""
@@ -37,6 +40,7 @@ FROM live_raw, rst"""
 WALLET_SQL: dict[str, str] = {
     "open_type_features": OPEN_TYPE_FEATURES,
     "active_wallets_rolling": ACTIVE_WALLETS_ROLLING,
+    "busiest_wallets": BUSIEST_WALLETS,
     "daily_rescoring": DAILY_RESCORING,
     "live_credit_scores": LIVE_CREDIT_SCORES,
 }
