@@ -16,7 +16,7 @@ from ledgerlens import __version__
 
 from ledgerlens.config import TRANSACTION_TYPES
 from ledgerlens.functions.times import utc_day
-from ledgerlens.operators import activity, audience, dedup, explore, exposure, frequent, graph, history, models, open_types, profiles, quality, stats
+from ledgerlens.operators import activity, audience, dedup, explore, exposure, frequent, graph, history, loans, models, open_types, profiles, quality, stats
 from ledgerlens.operators import features as feat
 from ledgerlens.operators import normalize as norm
 from ledgerlens.operators import scorecard as sc
@@ -684,6 +684,17 @@ def reserve_utilization_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return exposure.reserve_utilization(daily, asset_reserves(spark, base_dir))
 
 
+def loan_book(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every loan from its first borrowing until it is repaid or liquidated (written, then read back)."""
+    book = loans.loan_book(latest_records(spark, base_dir), asset_reserves(spark, base_dir))
+    return jobs.write_tables(spark, {"loans": book}, job_output(spark, "loan_book")).read_parquet("loans")
+
+
+def loan_outcomes_by_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per opening month and risk band at that time: loans repaid, liquidated and still open."""
+    return loans.outcomes_by_score(loan_book(spark, base_dir), score_history(spark, base_dir))
+
+
 # ---------------------------------------------------------------- past and recurring runs
 
 MONTHLY_RUNS = [dt.datetime(2023, month, 1, tzinfo=dt.timezone.utc) for month in range(3, 8)]
