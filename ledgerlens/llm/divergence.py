@@ -174,8 +174,8 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
         .cogroup(lists.groupBy("lang", "_block"))
         .applyInArrow(lambda left, right: _compare_block(left, right, top), "lang string, source string, part string, item string, value long")
     )
-    pairs = compared.filter(F.col("part") == "pair").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
-    values = pairs.unionByName(compared.filter(F.col("part") == "term"))
+    # A pair adds up over all blocks; a term is in one block only.
+    values = compared.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))
     in_order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     ranked = values.withColumn("rank", F.row_number().over(in_order))
     return ranked.filter((F.col("part") == "pair") | (F.col("rank") <= top))
