@@ -8,8 +8,9 @@ are compared on their full sets.
 
 A group of copies never turns into all its pairs.  Equal sets count once.  In
 each band's bucket, every set is first compared with one leader.  Only sets that
-this leaves apart from the leader's component look further: first among those
-whose registers agree most, then among all that could be similar enough.
+this leaves apart from the leader's component look further, among all of the
+bucket that could be similar enough.  They are compared where the bucket lies, and
+only links that join two components leave the task.
 """
 
 from __future__ import annotations
@@ -32,9 +33,10 @@ REGISTERS = 128
 BAND = 4
 BASE = 1.001
 MARGIN = 0.15
-CLOSEST = 3
 NODES_PER_PART = 4096
+ELEMENTS_PER_PART = 1 << 21
 ROWS_AT_ONCE = 32
+PAIRS_AT_ONCE = 256
 ELEMENTS_AT_ONCE = 4096
 # What tells rows apart where several share a doc_id.
 ROW = ("doc_id", "text")
@@ -140,12 +142,61 @@ def _linked(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int
     return both.filter(100 * shared >= percent * joint).select("a", "b")
 
 
-def _closest(members: DataFrame, groups: DataFrame, sketches: DataFrame, most: int | None, least: float) -> DataFrame:
-    """Pairs of nodes that share a bucket but not a component, by how many registers agree.
-
-    Only nodes outside their leader's component look for partners.  ``most``: just
-    that many of the closest for each node and part of a bucket; None: everyone with
-    at least the share ``least`` of registers in common, once for all bands.
+class _Tile:
+    """Some sets of a bucket that look for partners among others of it, all with their registers and elements."""
+
+    def __init__(self, ours: pd.DataFrame, theirs: pd.DataFrame):
+        self.ours, self.theirs = (np.frombuffer(b"".join(f["registers"]), np.uint16).reshape(-1, REGISTERS) for f in (ours, theirs))
+        self.node, self.other = ours["node"].to_numpy(), theirs["node"].to_numpy()
+        self.size, self.other_size = (f["elements"].map(len).to_numpy() for f in (ours, theirs))
+        # Elements become places in one list, so that a set is a row of marks on it.
+        every = np.concatenate([*ours["elements"], *theirs["elements"]])
+        distinct, places = np.unique(every, return_inverse=True)
+        self.own_places, self.places = np.split(places, [self.size.sum()])
+        self.own_start, self.start = (np.cumsum(n) - n for n in (self.size, self.other_size))
+        self.marks = np.zeros(len(distinct), bool)
+        groups, labels = np.unique(np.concatenate([ours["group"], theirs["group"]]), return_inverse=True)
+        self.label, self.other_label = np.split(labels, [len(ours)])
+        self.component = np.arange(len(groups))
+        # Sets outside the leader's component search too; of two such sets the larger node does.
+        self.searches = (theirs["group"] != theirs["led"]).to_numpy()
+
+    def similar(self, i: int, them: np.ndarray, percent: int) -> np.ndarray:
+        """Which of ``them`` are linked with set ``i``, by their full sets."""
+        own = self.own_places[self.own_start[i] : self.own_start[i] + self.size[i]]
+        size = self.other_size[them]
+        first = np.cumsum(size) - size
+        at = np.arange(size.sum()) + np.repeat(self.start[them] - first, size)
+        self.marks[own] = True
+        shared = np.add.reduceat(self.marks[self.places[at]], first, dtype=np.int64)
+        self.marks[own] = False
+        return 100 * shared >= percent * (self.size[i] + size - shared)
+
+    def links(self, band: int, percent: int) -> Iterator[tuple[int, int]]:
+        """Links (node, node) that join components; those within a component are not looked at."""
+        least = (percent / 100 - MARGIN) * REGISTERS
+        for start in range(0, len(self.ours), ROWS_AT_ONCE):
+            near = (self.ours[start : start + ROWS_AT_ONCE, None, :] == self.theirs[None]).sum(2, dtype=np.uint8) >= least
+            for i, row in enumerate(near, start):
+                them = np.flatnonzero(row & (~self.searches | (self.other < self.node[i])))
+                them = them[self.component[self.other_label[them]] != self.component[self.label[i]]]
+                # A pair can share several buckets; the first band that it shares compares it.
+                same = (self.ours[i] == self.theirs[them]).reshape(-1, REGISTERS // BAND, BAND).all(2)
+                them = them[same.argmax(1) == band]
+                for k in range(0, len(them), PAIRS_AT_ONCE):
+                    some = them[k : k + PAIRS_AT_ONCE]
+                    some = some[self.similar(i, some, percent)]
+                    joined, one_of = np.unique(self.component[self.other_label[some]], return_index=True)
+                    own = self.component[self.label[i]]
+                    yield from ((self.node[i], self.other[j]) for j, c in zip(some[one_of], joined) if c != own)
+                    self.component[np.isin(self.component, joined)] = own
+
+
+def _links_left(members: DataFrame, groups: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components of sets that share a bucket.
+
+    Only sets outside their leader's component look for partners, among the whole
+    bucket.  A large bucket is cut into parts that meet in pairs, each in a task.
     """
     group = lambda name, out: groups.select(F.col("vertex").alias(name), F.col("component").alias(out))
     placed = (
@@ -156,39 +207,20 @@ def _closest(members: DataFrame, groups: DataFrame, sketches: DataFrame, most: i
     )
     apart = reuse(placed.filter(F.col("group") != F.col("led")))
     others = placed.join(apart.select("bucket").distinct(), "bucket", "left_semi")
-    own = sketches.select("node", "registers")
+    own = sketches.select("node", "registers").join(sets, "node")
     every = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
-    left = apart.join(own, "node").select("bucket", "band", "node", "group", "registers", F.col("part").alias("x"), every.alias("y"))
-    right = others.join(own, "node").select("bucket", "node", "group", "registers", F.col("part").alias("y"), every.alias("x"))
-
-    def search(one: pd.DataFrame, all_: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((2, 0), np.int64)]
-        if len(one) and len(all_):
-            ours, theirs = (np.frombuffer(b"".join(f["registers"]), np.uint16).reshape(-1, REGISTERS) for f in (one, all_))
-            (node, group), (other, their) = ((f["node"].to_numpy(), f["group"].to_numpy()) for f in (one, all_))
-            band = int(one["band"].iloc[0])
-            for i in range(0, len(one), ROWS_AT_ONCE):
-                equal = ours[i : i + ROWS_AT_ONCE, None, :] == theirs[None]
-                agree = equal.sum(2)
-                agree[group[i : i + ROWS_AT_ONCE, None] == their[None]] = 0
-                near = agree >= least * REGISTERS
-                if most is None:
-                    # A pair can share several buckets; the first band they share reports it.
-                    x, y = np.nonzero(near)
-                    first = equal[x, y].reshape(len(x), REGISTERS // BAND, BAND).all(2).argmax(1) == band
-                    x, y = x[first], y[first]
-                else:
-                    best = np.argsort(-agree, axis=1, kind="stable")[:, :most]
-                    x, k = np.nonzero(np.take_along_axis(near, best, 1))
-                    y = best[x, k]
-                found.append(np.stack([node[i + x], other[y]]))
-        pairs = np.sort(np.concatenate(found, axis=1), axis=0)
-        return pd.DataFrame({"a": pairs[0], "b": pairs[1]})
+    kept = ("bucket", "band", "node", "group", "led", "registers", "elements")
+    left = apart.join(own, "node").select(*kept, F.col("part").alias("x"), every.alias("y"))
+    right = others.join(own, "node").select(*kept, F.col("part").alias("y"), every.alias("x"))
+
+    def search(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
+        found = list(_Tile(ours, theirs).links(int(ours["band"].iloc[0]), percent)) if len(ours) and len(theirs) else []
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     # Both sides come from the same tables; new columns keep them apart.
     right = right.toDF(*right.columns)
     keys = ("bucket", "x", "y")
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "a long, b long").distinct()
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "a long, b long")
 
 
 def _ordered(a: str, b: str) -> list:
@@ -209,22 +241,20 @@ def grouped_documents(documents: DataFrame, percent: int = SIMILARITY) -> DataFr
     first = nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     sketches = nodes.join(first, ["node", "doc_id"]).dropDuplicates(["node"])
 
-    banded = sketches.select("node", F.posexplode("bands").alias("band", "bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("_size")).filter("_size > 1")
-    parts = F.ceil(F.col("_size") / NODES_PER_PART).alias("parts")
-    members = reuse(banded.join(shared.select("bucket", "leader", parts), "bucket"))
+    banded = sketches.select("node", "n", F.posexplode("bands").alias("band", "bucket"))
+    shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("_size"), F.sum("n").alias("_elements"))
+    parts = F.ceil(F.greatest(F.col("_size") / NODES_PER_PART, F.col("_elements") / ELEMENTS_PER_PART)).alias("parts")
+    members = reuse(banded.drop("n").join(shared.filter("_size > 1").select("bucket", "leader", parts), "bucket"))
     shared_nodes = reuse(members.select("node").distinct())
     sets = reuse(_sets(documents, shared_nodes.join(first, "node")))
     sketches = reuse(sketches.join(shared_nodes, "node", "left_semi").select("node", "n", "registers"))
 
     # First everyone meets the bucket's leader.  Who is not in its component by then
-    # meets the closest others, and who is still outside meets everyone in reach.
+    # meets everyone in reach.
     led = members.filter(F.col("node") != F.col("leader")).select(*_ordered("node", "leader")).distinct()
     links = reuse(_linked(led, sketches, sets, percent))
-    for most in (CLOSEST, None):
-        groups = reuse(connected_components(links, "a", "b"))
-        pairs = _closest(members, groups, sketches, most, percent / 100 - MARGIN)
-        links = reuse(links.unionByName(_linked(pairs, sketches, sets, percent)))
+    groups = reuse(connected_components(links, "a", "b"))
+    links = links.unionByName(_links_left(members, groups, sketches, sets, percent))
     groups = connected_components(links, "a", "b")
 
     named = first.join(groups.withColumnRenamed("vertex", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -248,7 +278,8 @@ def drop_near_duplicates(documents: DataFrame, percent: int = SIMILARITY) -> Dat
     Rows alike in doc_id and text are copies of each other too, so one of them stays.
     """
     grouped = grouped_documents(documents, percent).filter("kept")
-    chosen = grouped.groupBy("group").agg(F.min("row").alias("_row")).select("_row").distinct()
-    one = Window.partitionBy("_row").orderBy("_row")
-    joined = documents.withColumn("_row", F.xxhash64(*ROW)).join(chosen, "_row").withColumn("_n", F.row_number().over(one))
-    return joined.filter("_n = 1").select(*[F.col(f"`{c}`") for c in documents.columns])
+    chosen = grouped.groupBy("group").agg(F.min("row").alias("row")).select("row").distinct()
+    # The document's own columns stay in one struct, whatever their names.
+    whole = documents.select(F.xxhash64(*ROW).alias("row"), F.struct("*").alias("document"))
+    one = Window.partitionBy("row").orderBy("row")
+    return whole.join(chosen, "row").withColumn("n", F.row_number().over(one)).filter("n = 1").select("document.*")
