@@ -3,20 +3,29 @@
 A line's weight is the share of the site's distinct pages that contain it.
 Menus, licences and footers sit on a large share; content sits on one.
 
-In a collection of many sites no share tells such lines apart, so there a line
-counts as repeated from a fixed number of documents on, and one document keeps it.
+In a collection without sites no share tells such lines apart, and short lines
+(a closing brace, a refrain, "Yes.") stand in many texts by chance.  There whole
+passages are compared: lines in a row with enough words together.  One document
+keeps a repeated passage.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.words import run_hashes, words
 from ledgerlens.session import reuse
 
 MAX_RATIO = 0.05
 MIN_PAGES = 3
 MIN_DOCUMENTS = 10
+PASSAGE_WORDS = 12
+LETTER = np.array([chr(i).isalpha() or i > 127 for i in range(256)])
 HOST = r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)"
 
 
@@ -97,23 +106,85 @@ def drop_repeated_lines(
     return _without(named, drops, "_site")
 
 
-def drop_shared_lines(documents: DataFrame, text: Column, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``documents`` with ``_kept_text``, ``_n_lines`` and ``_n_dropped``, for a collection of many sites.
+def passages(text: str | None, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash, first and last line of each passage: from every line on, as few lines as hold ``least`` words.
 
-    A line that at least ``min_documents`` distinct documents contain, whatever
-    share of the collection they are, stays in just one of them (and its exact
-    copies).  That is the same one for all lines of a group of near copies where
-    it has them all, so no passage is lost.  Otherwise as ``drop_repeated_lines``.
+    Only words with a letter add to ``least``.  Lines are numbered from 0 and compared
+    by all their words, with A-Z lower-cased.
+    """
+    word, raw, starts, ends = words(text)
+    line = np.searchsorted(np.flatnonzero(raw == ord("\n")), starts)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    end = np.r_[first[1:], len(word)][: len(first)]
+    letters = np.r_[0, np.cumsum(LETTER[raw])]
+    counted = np.r_[0, np.cumsum(letters[ends] > letters[starts])]
+    last = np.searchsorted(counted[end], counted[first] + least)
+    whole = last < len(first)
+    first, last = first[whole], last[whole]
+    return run_hashes(word, first, end[last]), line[first], line[end[last] - 1]
+
+
+def without_lines(text: str, drop: np.ndarray, keep: np.ndarray) -> tuple[str, int]:
+    """The text without the lines in ``drop`` and their number; blank lines and those in ``keep`` stay.
+
+    ``drop`` and ``keep`` list first and last lines in turn.
+    """
+    lines = text.split("\n")
+    covered = np.zeros((2, len(lines) + 1), np.int64)
+    for own, spans in zip(covered, (drop, keep)):
+        np.add.at(own, spans[::2], 1)
+        np.add.at(own, spans[1::2] + 1, -1)
+    dropped, kept = covered.cumsum(1) > 0
+    left = [x for x, d, k in zip(lines, dropped, kept) if k or not d or not x.strip()]
+    return "\n".join(left), len(lines) - len(left)
+
+
+def drop_shared_passages(
+    documents: DataFrame, text: Column, min_documents: int = MIN_DOCUMENTS, min_words: int = PASSAGE_WORDS
+) -> DataFrame:
+    """(document, text, n_dropped) for a collection without sites; ``document`` holds the row's own columns.
+
+    A passage is lines in a row that together have at least ``min_words`` words with a
+    letter.  One that at least ``min_documents`` distinct texts contain stays in just
+    one of them (and its exact copies); the others lose its lines.  Shorter lines
+    never leave on their own, however many texts have them, so a growing collection
+    does not wear down code, lists or dialogue.  Null text stays null, blank lines
+    stay, and every row is returned, repeated rows too.
     """
-    named = documents.withColumn("_text", text).withColumn("_page", F.xxhash64(_line_set(F.col("_text"))))
-    pages = reuse(named.groupBy("_page").agg(F.first(_line_set(F.col("_text"))).alias("_lines")))
-    lines = pages.select("_page", F.explode("_lines").alias("_line"))
-    counts = lines.groupBy("_line").agg(F.count(F.lit(1)).alias("_pages"), F.min("_page").alias("_keeper"))
-    shared = reuse(counts.filter(F.col("_pages") >= min_documents).select("_line", "_keeper"))
-    # Listed by document, so no list grows with the collection.
-    drops = lines.join(shared, "_line").filter(F.col("_page") != F.col("_keeper"))
-    drops = reuse(drops.groupBy("_page").agg(F.collect_list("_line").alias("_drop")))
-    return _without(named, drops, "_page").drop("_page")
+    whole = documents.select(F.struct("*").alias("document"), text.alias("text")).withColumn("page", F.xxhash64("text"))
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [passages(one, min_words) for one in batch["text"]]
+            passage, first, last = (np.concatenate(part) for part in zip(*rows))
+            page = np.repeat(batch["page"].to_numpy(), [len(r[0]) for r in rows])
+            yield pd.DataFrame({"page": page, "passage": passage.astype(np.int64), "first": first, "last": last})
+
+    texts = whole.filter(F.col("text").isNotNull()).select("page", "text")
+    # Copies of a text count once, and so does a passage that a text repeats.
+    found = reuse(texts.mapInPandas(find, "page long, passage long, first int, last int").distinct())
+    counts = found.groupBy("passage", "page").agg(F.lit(1).alias("one")).groupBy("passage")
+    counts = counts.agg(F.min("page").alias("keeper"), F.count("one").alias("pages"))
+    shared = reuse(counts.filter(F.col("pages") >= min_documents).select("passage", "keeper"))
+
+    # Listed by text, so no list grows with the collection.
+    mine = F.col("page") == F.col("keeper")
+    spans = lambda which: F.flatten(F.collect_list(F.when(which, F.array("first", "last"))))
+    drops = found.join(shared, "passage").groupBy("page").agg(spans(~mine).alias("drop"), spans(mine).alias("keep"))
+    drops = reuse(drops.filter(F.size("drop") > 0))
+
+    @F.pandas_udf("text string, n_dropped long")
+    def clean(text: pd.Series, drop: pd.Series, keep: pd.Series) -> pd.DataFrame:
+        rows = [(None, 0) if one is None else without_lines(one, *spans) for one, *spans in zip(text, drop, keep)]
+        return pd.DataFrame(rows, columns=["text", "n_dropped"])
+
+    # Texts without such a passage stay on the JVM.
+    touched = F.col("drop").isNotNull()
+    cleaned = whole.join(drops, "page", "left").withColumn("cleaned", clean(F.when(touched, F.col("text")), "drop", "keep"))
+    return cleaned.select(
+        "document", F.when(touched, F.col("cleaned.text")).otherwise(F.col("text")).alias("text"),
+        F.when(touched, F.col("cleaned.n_dropped")).otherwise(0).alias("n_dropped"),
+    )
 
 
 def clean_pages(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -94,15 +94,45 @@ def test_small_sites_lose_their_repeated_lines_too(spark):
 
 def test_a_passage_in_a_small_share_of_a_large_source_stays_once(spark):
     # Made-up documents: 12 of 1,200 share a passage, 9 share another, and 15 are near copies.
-    rows = [(i, f"own text {i}" + "\nshared passage" * (i % 100 == 0) + "\nrare passage" * (i % 100 == 1 and i < 900)) for i in range(1200)]
-    rows += [(2000 + i, f"long story\nits second part\nedition {i}") for i in range(15)] + [(3000, None), (3001, "")]
-    docs = spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string")
-    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
-    assert got.keys() == {r[0] for r in rows} and got[3000] is None and got[3001] == ""
-    assert all(f"own text {i}" in got[i].split("\n") for i in range(1200))
-    having = lambda line: [i for i, t in got.items() if line in (t or "").split("\n")]
-    assert len(having("shared passage")) == 1 and len(having("rare passage")) == 9
-    assert len(having("long story")) == 1 and having("long story") == having("its second part")
+    common, rare, story = (" ".join(f"{name}{i}" for i in range(13)) for name in ("shared", "rare", "story"))
+    rows = [(i, f"own text {i}" + f"\n{common}" * (i % 100 == 0) + f"\n{rare}" * (i % 100 == 1 and i < 900)) for i in range(1200)]
+    rows += [(2000 + i, f"{story}\nits second part\n\nedition {i}") for i in range(15)] + [(3000, None), (3001, "")]
+    rows += [(4000, common), (4001, f"own end\n{common}"), (4001, f"own end\n{common}")]
+    docs = spark.createDataFrame([(*r, "web", 1) for r in rows], "doc_id long, text string, _text string, n_dropped int")
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+    assert cleaned.columns == docs.columns
+    got = [(r["doc_id"], r["text"]) for r in cleaned.collect()]
+    # A document that is nothing but a repeated passage leaves, unless it is the one that keeps it.
+    assert {r[0] for r in rows} - {d for d, _ in got} <= {4000} and len(got) >= len(rows) - 1
+    assert {t for d, t in got if d == 3000} == {None} and {t for d, t in got if d == 3001} == {""}
+    assert all(f"own text {d}" in t.split("\n") for d, t in got if d < 1200)
+    having = lambda line: {t for _, t in got if line in (t or "").split("\n")}
+    assert len(having(common)) == 1 and len(having(rare)) == 9 and len(having(story)) == 1
+    assert len(having("its second part")) == 15
+
+
+def test_short_lines_stay_in_every_document(spark):
+    # Made-up code and dialogue.
+    code = [f"int f{i}(int n) {{\n  int sum = 0;\n  for (int i = 0; i < n; i++) {{\n    sum += i * {i};\n  }}\n  return sum;\n}}" for i in range(30)]
+    talk = [f"Are you coming?\nYes.\nWhen will that be, in {i} days?\nYes." for i in range(30)]
+    rows = list(enumerate(code + talk))
+    got = corpus_pipeline.drop_repeated_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, got)) == rows
+
+
+def test_passages_equal_plain_python():
+    rng = random.Random(8)
+    for _ in range(200):
+        lines = [" ".join(rng.choices(["a", "B", "}", "7", "é"], k=rng.randrange(5))) for _ in range(rng.randrange(9))]
+        text = "\n".join(lines)
+        expected = []
+        for i, line in enumerate(lines):
+            ends = [j for j in range(i, len(lines)) if sum(w.isalpha() for w in " ".join(lines[i : j + 1]).split()) >= 3]
+            if line and ends:
+                expected.append((" ".join(lines[i : ends[0] + 1]).lower().split(), i, ends[0]))
+        found, first, last = boilerplate.passages(text, 3)
+        assert list(zip(first, last)) == [e[1:] for e in expected]
+        assert len(set(found)) == len({tuple(e[0]) for e in expected})
 
 
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
@@ -153,6 +183,26 @@ def test_a_link_just_over_the_limit_is_found_among_many_texts_just_under_it(spar
     assert {r["doc_id"]: r["component_id"] for r in got} == {i: 0 if i == 1 else i for i in range(62)}
 
 
+@pytest.mark.parametrize("part", [5, 4096])
+def test_texts_near_the_limit_match_all_pairs(spark, monkeypatch, part):
+    # Invented words: chains of texts around 75 % alike, in buckets cut into parts.
+    monkeypatch.setattr(near_duplicates, "NODES_PER_PART", part)
+    rng = random.Random(5)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    core, texts = words(120), []
+    for i in range(90):
+        cut = rng.randrange(0, 36)
+        texts.append(" ".join(core[:-cut or None] + words(rng.randrange(0, 20))))
+    sets = [shingle_set(t) for t in texts]
+    low = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 75 * len(sets[i] | sets[j]) and low[i] != low[j]:
+                low = [min(low[i], low[j]) if x in (low[i], low[j]) else x for x in low]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r["component_id"] for r in sorted(got)] == low
+
+
 def test_encoding_equals_the_tokenizers_library(docs):
     path = tokenization.tokenizer_path()
     library, own = Tokenizer.from_file(path), tokenization.ByteBpe(path, words_kept=50)
