@@ -22,16 +22,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Leave lines that many documents share in one of them; documents with nothing left leave."""
+    """Leave passages that many documents share in one of them; documents with nothing left leave."""
     # A source holds many sites, so a line's share of it says little.
-    cleaned = boilerplate.drop_shared_lines(docs, F.col("text"))
-    emptied = (F.col("_n_dropped") > 0) & (F.trim("_kept_text") == "")
-    text = F.col("_kept_text")
-    # n_chars changes only with the text, so rows without such lines stay exactly as they are.
-    n_chars = F.when(F.col("_n_dropped") > 0, F.length(text)).otherwise(F.col("n_chars")).cast("long")
-    own = {"text": text, "n_chars": n_chars} if "n_chars" in docs.columns else {"text": text}
+    cleaned = boilerplate.drop_shared_passages(docs, F.col("text"))
+    changed = F.col("n_dropped") > 0
+    emptied = changed & (F.trim("text") == "")
+    # n_chars changes only with the text, so other rows stay exactly as they are.
+    n_chars = F.when(changed, F.length("text")).otherwise(F.col("document.n_chars")).cast("long") if "n_chars" in docs.columns else None
+    own = {"text": F.col("text"), "n_chars": n_chars}
     return cleaned.filter(~F.coalesce(emptied, F.lit(False))).select(
-        *[own[c].alias(c) if c in own else F.col(f"`{c}`") for c in docs.columns]
+        *[(own[c] if c in own else F.col(f"document.`{c}`")).alias(c) for c in docs.columns]
     )
 
 
