@@ -202,10 +202,11 @@ def _links_left(members: DataFrame, groups: DataFrame, sketches: DataFrame, sets
     placed = (
         members.join(group("node", "_group"), "node", "left")
         .join(group("leader", "_led"), "leader", "left")
-        .select("node", "bucket", "band", "parts", F.coalesce("_group", "node").alias("group"), F.coalesce("_led", "leader").alias("led"))
+        .select("node", "bucket", "band", "parts", "others", F.coalesce("_group", "node").alias("group"), F.coalesce("_led", "leader").alias("led"))
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     )
-    apart = reuse(placed.filter(F.col("group") != F.col("led")))
+    # With no others in the bucket, the leader was the only one to meet.
+    apart = reuse(placed.filter(F.col("others") & (F.col("group") != F.col("led"))))
     others = placed.join(apart.select("bucket").distinct(), "bucket", "left_semi")
     own = sketches.select("node", "registers").join(sets, "node")
     every = F.explode(F.sequence(F.lit(0), F.col("parts").cast("int") - 1))
@@ -244,7 +245,7 @@ def grouped_documents(documents: DataFrame, percent: int = SIMILARITY) -> DataFr
     banded = sketches.select("node", "n", F.posexplode("bands").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("node").alias("leader"), F.count(F.lit(1)).alias("_size"), F.sum("n").alias("_elements"))
     parts = F.ceil(F.greatest(F.col("_size") / NODES_PER_PART, F.col("_elements") / ELEMENTS_PER_PART)).alias("parts")
-    members = reuse(banded.drop("n").join(shared.filter("_size > 1").select("bucket", "leader", parts), "bucket"))
+    members = reuse(banded.drop("n").join(shared.filter("_size > 1").select("bucket", "leader", parts, (F.col("_size") > 2).alias("others")), "bucket"))
     shared_nodes = reuse(members.select("node").distinct())
     sets = reuse(_sets(documents, shared_nodes.join(first, "node")))
     sketches = reuse(sketches.join(shared_nodes, "node", "left_semi").select("node", "n", "registers"))
