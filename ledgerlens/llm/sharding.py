@@ -3,11 +3,16 @@
 Every node of the tree is split at a weighted quantile along its widest
 dimension, all nodes of a level at once, until there is one leaf per shard.
 Texts that are alike in size, language and source end up close together, and
-all copies of a text stay in one shard unless they are too many for it.
+all copies of a text stay in one shard if a shard can hold them.
+
+Long texts and large groups of copies would unbalance the tree's halves.  They are
+few, so they are placed first, and the tree fills the room that they leave.
 """
 
 from __future__ import annotations
 
+import heapq
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,18 +48,19 @@ def _choose(node: Column, values: dict[int, object], kind: str) -> Column:
     return F.element_at(table, node).cast(kind)
 
 
-def _split(units: DataFrame, leaves: dict[int, int]) -> tuple[DataFrame, dict[int, int]]:
-    """One level deeper: nodes with over one leaf are cut in two."""
-    open_nodes = {n: k for n, k in leaves.items() if k > 1}
+def _split(units: DataFrame, leaves: dict[int, list[float]]) -> tuple[DataFrame, dict[int, list[float]]]:
+    """One level deeper: nodes with over one leaf are cut in two.  ``leaves`` lists the room in each node's leaves."""
+    open_nodes = {n: room for n, room in leaves.items() if len(room) > 1}
     inner = units.filter(F.col("_node").isin(list(open_nodes)))
     spans = inner.groupBy("_node").agg(*[(F.max(d) - F.min(d)).alias(d) for d in DIMENSIONS]).collect()
     widest = {r["_node"]: max(range(len(DIMENSIONS)), key=lambda i: r[DIMENSIONS[i]]) for r in spans}
-    after = {m: k for n, left in leaves.items() for m, k in ((2 * n, left // 2), (2 * n + 1, left - left // 2)) if left > 1}
-    after |= {2 * n: 1 for n, k in leaves.items() if k == 1}
+    halves = {n: (room[: len(room) // 2], room[len(room) // 2 :]) for n, room in open_nodes.items()}
+    after = {2 * n + side: half for n, pair in halves.items() for side, half in enumerate(pair)}
+    after |= {2 * n: room for n, room in leaves.items() if len(room) == 1}
     if not widest:
         return units.withColumn("_node", F.col("_node") * 2), after
 
-    share = {n: (k // 2) / k for n, k in open_nodes.items()}
+    share = {n: sum(left) / max(sum(left) + sum(right), 1.0) for n, (left, right) in halves.items()}
     value = F.element_at(F.array(*DIMENSIONS), _choose(F.col("_node"), widest, "int") + 1)
     inner = inner.withColumn("_value", value)
     first = {r["_node"]: r["_cut"] for r in _quantile(inner, "_value", _choose(F.col("_node"), share, "double")).collect()}
@@ -71,13 +77,24 @@ def _split(units: DataFrame, leaves: dict[int, int]) -> tuple[DataFrame, dict[in
     return units.withColumn("_node", (F.col("_node") * 2 + side).cast("int")), after
 
 
-def shard_documents(documents: DataFrame, shards: int = 40, largest_group: float = 0.1) -> DataFrame:
+def _place(sizes: list[int], shards: int) -> tuple[list[int], list[int]]:
+    """A shard for each of ``sizes``, largest first into the emptiest one, and what every shard then holds."""
+    held = [(0, shard) for shard in range(shards)]
+    places = [0] * len(sizes)
+    for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
+        size, places[i] = held[0]
+        heapq.heapreplace(held, (size + sizes[i], places[i]))
+    return places, [size for size, _ in sorted(held, key=lambda x: x[1])]
+
+
+def shard_documents(documents: DataFrame, shards: int = 40, large: float = 0.02) -> DataFrame:
     """(doc_id, size, text_crc32, law, shard, slot, grown_shard) for documents (doc_id, text, lang, source).
 
     ``size`` is the text's UTF-8 bytes plus 16.  ``law`` is ``bytes``: the shards'
     sizes are near equal.  Copies of a text share a shard unless together they
-    exceed ``largest_group`` of one; then doc_id deals them out in parts of that
-    size.  ``slot`` numbers a shard's documents from 0 without gaps, in a repeatable
+    exceed an even share of the bytes; then doc_id deals them out in parts of
+    ``large`` times that.  Groups and texts above that size are placed one by one;
+    there are at most ``shards`` / ``large`` of them.  ``slot`` numbers a shard's documents from 0 without gaps, in a repeatable
     random order.  ``grown_shard`` is null, as another shard moves every boundary.
     A null text counts as empty, null lang and source are values of their own, and
     repeated rows are separate documents.  With fewer texts than shards, some stay
@@ -93,12 +110,13 @@ def shard_documents(documents: DataFrame, shards: int = 40, largest_group: float
         )
     )
     whole = rows.agg(F.sum("size"), F.min("doc_id"), F.max("doc_id")).first()
-    part = max(1.0, (whole[0] or 0) / shards * largest_group)
+    even = max(1.0, (whole[0] or 0) / shards)
+    part = even * large
     born, last = whole[1] or 0, whole[2] or 0
 
     # One unit for all copies of a text, or several if they are too many.
     groups = rows.groupBy("_text").agg(F.sum("size").alias("_group_bytes"), F.count(F.lit(1)).alias("_copies"))
-    crowded = groups.filter((F.col("_group_bytes") > part) & (F.col("_copies") > 1)).select(
+    crowded = groups.filter((F.col("_group_bytes") > even) & (F.col("_copies") > 1)).select(
         "_text", F.ceil(F.col("_group_bytes") / part).cast("int").alias("_parts")
     )
     dealt = rows.join(crowded, "_text", "left").withColumn(
@@ -117,12 +135,20 @@ def shard_documents(documents: DataFrame, shards: int = 40, largest_group: float
         .withColumn("_node", F.lit(1))
     )
 
-    leaves = {1: shards}
-    while max(leaves.values()) > 1:
+    heavy = units.filter(F.col("_bytes") > part).select("_text", "_part", "_bytes").orderBy("_text", "_part").collect()
+    places, held = _place([r["_bytes"] for r in heavy], shards)
+    fixed = documents.sparkSession.createDataFrame(
+        [(r["_text"], r["_part"], shard) for r, shard in zip(heavy, places)], "_text long, _part int, shard int"
+    )
+    units = units.filter(F.col("_bytes") <= part)
+
+    leaves = {1: [max(0.0, even - size) for size in held]}
+    while max(map(len, leaves.values())) > 1:
         units, leaves = _split(units, leaves)
         units = reuse(units)
     numbers = {n: i for i, n in enumerate(sorted(leaves))}
-    placed = dealt.join(units.select("_text", "_part", _choose(F.col("_node"), numbers, "int").alias("shard")), ["_text", "_part"])
+    shard = units.select("_text", "_part", _choose(F.col("_node"), numbers, "int").alias("shard")).unionByName(fixed)
+    placed = dealt.join(shard, ["_text", "_part"])
     placed = reuse(placed.select("doc_id", "size", "text_crc32", "shard"))
     numbered = running_totals(placed, "shard", ["doc_id", "text_crc32", "size"], F.lit(1), "slot")
     return numbered.select(

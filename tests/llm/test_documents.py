@@ -149,6 +149,25 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_copies_share_a_shard_that_can_hold_them(spark):
+    # Made-up texts: groups of copies up to nine tenths of a shard, one group of several shards, and long texts.
+    rng = random.Random(4)
+    rows = [f"{i} " + "x" * rng.randint(0, 300) for i in range(1500)] + ["y" * 9000, "z" * 15_000]
+    rows += [t for n in (20, 60, 150, 240) for t in [f"copied {n} times " * 5] * n] + ["everywhere " * 8] * 1500
+    table = spark.createDataFrame([(i, t, "a", "c") for i, t in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    got = sharding.shard_documents(table, 20).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(len(rows)))
+    even = sum(r["size"] for r in got) / 20
+    shards, sizes, bytes_ = {}, {}, [0] * 20
+    for r in got:
+        text = rows[r["doc_id"]]
+        shards.setdefault(text, set()).add(r["shard"])
+        sizes[text] = sizes.get(text, 0) + r["size"]
+        bytes_[r["shard"]] += r["size"]
+    assert all(len(s) == 1 for t, s in shards.items() if sizes[t] <= even) and len(shards[rows[-1]]) > 1
+    assert max(bytes_) < 1.1 * even and min(bytes_) > 0.9 * even
+
+
 def test_components_match_all_pairs(docs):
     rows = made_up()
     sets = [shingle_set(r[1]) for r in rows]
