@@ -111,6 +111,12 @@ def test_a_passage_in_a_small_share_of_a_large_source_stays_once(spark):
     assert len(having("its second part")) == 15
 
 
+def test_texts_are_cleaned_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one text"), (2, None)], "doc_id long, text string")
+    corpus_pipeline.drop_repeated_lines(spark, docs, "").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_short_lines_stay_in_every_document(spark):
     # Made-up code and dialogue.
     code = [f"int f{i}(int n) {{\n  int sum = 0;\n  for (int i = 0; i < n; i++) {{\n    sum += i * {i};\n  }}\n  return sum;\n}}" for i in range(30)]
