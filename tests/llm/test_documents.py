@@ -246,6 +246,25 @@ def test_encoding_equals_the_tokenizers_library(docs):
         assert r["decoded_sha256"] == digest(texts[r["doc_id"]])
 
 
+def test_words_encoded_together_equal_words_one_by_one(monkeypatch):
+    monkeypatch.setattr(tokenization, "CELLS_PER_MATRIX", 300)
+    monkeypatch.setattr(tokenization, "LONGEST_ROW", 20)
+    monkeypatch.setattr(tokenization, "PAIR_BITS", 6)
+    own = tokenization.ByteBpe(tokenization.tokenizer_path())
+    rng = random.Random(6)
+    words = sorted({"".join(rng.choices(["the", "ing", "a", "é", " ", "中", "qz", "\n"], k=rng.randint(1, 12))).encode() for _ in range(2000)})
+    assert own.encode_words(words[::-1])[::-1] == list(own.encode_sorted(words))
+    assert own.encode_words([]) == []
+
+
+def test_an_encoder_gives_its_words_back():
+    own = tokenization.ByteBpe(tokenization.tokenizer_path())
+    first = own.encode_texts(["some words to learn"])
+    assert own.known
+    own.forget()
+    assert not own.known and own.encode_texts(["some words to learn"]) == first
+
+
 def test_languages_of_held_out_texts(docs):
     rows = language.identify_languages(docs).collect()
     true = {d[0]: d for d in made_up()}
