@@ -43,6 +43,29 @@ def test_links_match_all_pairs(vectors, monkeypatch):
     assert sorted(map(tuple, near_vectors.near_vectors(vectors).collect())) == sorted(expected)
 
 
+def test_unrelated_vectors_are_hardly_ever_compared_in_full(monkeypatch):
+    vectors = near_vectors.unit(np.random.default_rng(8).standard_normal((1500, 64)))
+    compared = []
+    whole = np.einsum
+    monkeypatch.setattr(near_vectors.np, "einsum", lambda how, a, b: compared.append(len(a)) or whole(how, a, b))
+    for block in range(len(near_vectors.blocks(64))):
+        assert not any(len(p) for p, _ in near_vectors.links_in_block(vectors, None, block, 0.9))
+    assert sum(compared) < len(vectors) ** 2 / 2 / 500
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 5, 9])
+def test_links_of_short_vectors(size):
+    vectors = near_vectors.unit(np.random.default_rng(size).standard_normal((90, size)))
+    close = np.triu(vectors @ vectors.T >= 0.9, 1)
+    found = [
+        (int(i), int(j))
+        for block in range(len(near_vectors.blocks(size)))
+        for p, q in near_vectors.links_in_block(vectors, None, block, 0.9)
+        for i, j in zip(p, q)
+    ]
+    assert sorted(found) == [(int(i), int(j)) for i, j in np.argwhere(close)]
+
+
 def test_top_matches_equal_a_full_ranking(vectors, monkeypatch):
     monkeypatch.setattr(top_matches, "VECTORS_PER_BLOCK", 90)
     rows = [*usable(), (701, np.zeros(20))]
