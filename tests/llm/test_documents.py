@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 
 import pytest
 from tokenizers import Tokenizer
@@ -265,6 +267,25 @@ def test_an_encoder_gives_its_words_back():
     assert not own.known and own.encode_texts(["some words to learn"]) == first
 
 
+def test_a_vocabulary_takes_little_memory():
+    gc.collect()
+    tracemalloc.start()
+    own = tokenization.ByteBpe(tokenization.tokenizer_path())
+    gc.collect()
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert own.ids and held < 1000 * len(own.ids)
+
+
+def test_a_batch_is_encoded_in_frames_of_bounded_size():
+    own = tokenization.ByteBpe(tokenization.tokenizer_path())
+    texts = [None, "", *(f"some words and {i}" for i in range(50))]
+    frames = list(tokenization.encoded_frames(own, iter(texts), most=100))
+    assert len(frames) > 5 and max(map(len, frames)) < 10
+    found = [tuple(row) for frame in frames for row in frame.itertuples(index=False)]
+    assert found == [(ids, len(ids.split(",")) if ids else 0, text) for ids, text in own.encode_texts([t or "" for t in texts])]
+
+
 def test_languages_of_held_out_texts(docs):
     rows = language.identify_languages(docs).collect()
     true = {d[0]: d for d in made_up()}
